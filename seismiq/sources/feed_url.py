@@ -9,6 +9,7 @@ time, and the body text.  ``file://`` URLs work too, for archives on disk.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -20,6 +21,15 @@ from pyspark.sql import functions as F
 
 from seismiq.schema import SNAPSHOT_SCHEMA
 
+try:
+    # Ship this module's task functions by value, so executors need not have
+    # the package installed.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
     """(status, body) of one GET; (None, None) on a transport error or timeout."""
@@ -37,6 +47,9 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
+
+
 def _fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -46,7 +59,7 @@ def _fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             poll = row.poll_seq if row.poll_seq is not None and not pd.isna(row.poll_seq) \
                 else ended // (1000 * int(row.poll_seconds or 60))
             out.append((row.feed, int(poll), ended, status, body))
-        yield pd.DataFrame(out, columns=[f.name for f in SNAPSHOT_SCHEMA.fields]).astype(
+        yield pd.DataFrame(out, columns=SNAPSHOT_COLUMNS).astype(
             {"http_status": "Int32", "poll_seq": "int64", "fetched_at_ms": "int64"})
 
 
