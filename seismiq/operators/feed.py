@@ -48,44 +48,55 @@ def _get(v: Column, path: str, as_type: str = "variant") -> Column:
     return F.try_variant_get(v, path, as_type)
 
 
-def _is_integral(v: Column) -> Column:
-    return F.schema_of_variant(v) == "BIGINT"
-
-
-def _typed(v: Column, f: Field) -> Column:
+def _typed_from(v: Column, kind: Column, schema: Column, f: Field) -> Column:
     """The value of a present, non-null variant as the field's type, else null."""
-    kind = json_type(v)
     if f.stringified:
-        # str() of the value: text as is, integers as their digits, booleans
+        # str() of the value: text as is, numbers as their digits, booleans
         # capitalised as Python prints them.
-        return (F.when(kind == "string", _get(v, "$", "string"))
-                .when(kind == "number", _get(v, "$", "string"))
+        return (F.when(kind.isin("string", "number"), _get(v, "$", "string"))
                 .when(kind == "boolean", F.initcap(_get(v, "$", "string"))))
     if isinstance(f.dtype, T.StringType):
         return F.when(kind == "string", _get(v, "$", "string"))
     if isinstance(f.dtype, T.DoubleType):
         return F.when(kind == "number", _get(v, "$", "double"))
     if isinstance(f.dtype, T.IntegerType):
-        return F.when(_is_integral(v), _get(v, "$", "int"))
+        return F.when(schema == "BIGINT", _get(v, "$", "int"))
     if isinstance(f.dtype, T.LongType):
-        return F.when(_is_integral(v), _get(v, "$", "bigint"))
+        return F.when(schema == "BIGINT", _get(v, "$", "bigint"))
     raise TypeError(f.dtype)
 
 
-def flatten_field(feature: Column, f: Field) -> Column:
-    """One event field of a feature: default when absent, null when JSON null.
+def _kind_of_schema(s: Column) -> Column:
+    return (F.when(s.startswith("OBJECT"), F.lit("object"))
+            .when(s.startswith("ARRAY"), F.lit("array"))
+            .when(s == "STRING", F.lit("string"))
+            .when(s == "BOOLEAN", F.lit("boolean"))
+            .when(s == "VOID", F.lit("null"))
+            .otherwise(F.lit("number")))
 
-    updated and tz are text: an explicit null is the word 'None'.
-    """
-    v = _get(feature, f.feed_path)
-    null_value = F.lit("None") if f.stringified else F.lit(None).cast(f.dtype)
-    return (F.when(v.isNull(), F.lit(f.default).cast(f.dtype))
-            .when(F.is_variant_null(v), null_value)
-            .otherwise(_typed(v, f))).cast(f.dtype)
 
+def flatten(df: DataFrame, feature: str = "feature", keep: list[str] | None = None) -> DataFrame:
+    """Projects a column of feature variants to the 28 event fields.
 
-def flatten_columns(feature: Column) -> list[Column]:
-    return [flatten_field(feature, f).alias(f.name) for f in EVENT_FIELDS]
+    Three projections: each field's value is extracted from the feature once,
+    its JSON type is read once, and only then converted.  An absent key takes
+    the field's default and an explicit JSON null stays null (updated and tz,
+    which are text, take the word 'None').
+    """
+    keep = keep or [c for c in df.columns if c != feature]
+    vals = df.select(*keep, *[_get(F.col(feature), f.feed_path).alias(f"_v{i}")
+                              for i, f in enumerate(EVENT_FIELDS)])
+    typed = vals.select(*keep, *[c for i in range(len(EVENT_FIELDS)) for c in (
+        F.col(f"_v{i}"), F.schema_of_variant(F.col(f"_v{i}")).alias(f"_s{i}"))])
+    cols = []
+    for i, f in enumerate(EVENT_FIELDS):
+        v, sch = F.col(f"_v{i}"), F.col(f"_s{i}")
+        null_value = F.lit("None") if f.stringified else F.lit(None).cast(f.dtype)
+        value = (F.when(v.isNull(), F.lit(f.default).cast(f.dtype))
+                 .when(sch == "VOID", null_value)
+                 .otherwise(_typed_from(v, _kind_of_schema(sch), sch, f))).cast(f.dtype)
+        cols.append(value.alias(f.name))
+    return typed.select(*keep, *cols)
 
 
 def reject_reason(e: Column) -> Column:
@@ -164,8 +175,8 @@ def rejects_of(classified: DataFrame) -> DataFrame:
 
 def flattened_of(classified: DataFrame) -> DataFrame:
     """Accepted features as flat event records, keyed by feed, poll and position."""
-    return (classified.filter(F.col("reason").isNull())
-            .select("feed", "poll_seq", "fetched_at_ms", "position", *flatten_columns(F.col("feature"))))
+    accepted = classified.filter(F.col("reason").isNull())
+    return flatten(accepted, "feature", ["feed", "poll_seq", "fetched_at_ms", "position"])
 
 
 def feature_rejects(snapshots: DataFrame) -> DataFrame:
