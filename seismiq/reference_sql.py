@@ -4,7 +4,8 @@ Each ``<name>.sql`` file beside a job module states, in plain SQL over the
 input tables (registered as views under their table names), the rows the job
 of that name returns with its default parameters.  They document the
 semantics and let the test-suite check the Spark plans against a second
-engine.  ``{slice}`` stands for the dashboard slice common table expression.
+engine.  ``{slice}`` stands for the dashboard slice and ``{records}`` for the
+decoded topic records, both common table expressions.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ def reference_sql(name: str) -> str | None:
     sql = _read(name)
     if sql is None:
         return None
-    if "{slice}" in sql:
-        sql = sql.replace("{slice}", _strip_comments(_read("_slice")).strip())
+    for fragment in ("slice", "records"):
+        marker = "{" + fragment + "}"
+        if marker in sql:
+            sql = sql.replace(marker, _strip_comments(_read("_" + fragment)).strip())
     return sql
 
 
