@@ -31,11 +31,15 @@ def decode(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
     event fields are all null.  A ``_payload_ok`` column tells such rows apart.
     """
     decoded = codec.decode_value("value")
-    return (envelopes
-            .select(*keep, codec.key_text("key").alias("event_key"), decoded.alias("_d"),
-                    F.col("value"), F.col("timestamp").alias("kafka_timestamp"))
-            .select(*keep, "event_key", *codec.event_fields(F.col("_d")), "kafka_timestamp",
-                    codec.is_json_object(F.col("value"), F.col("_d")).alias("_payload_ok")))
+    parsed = envelopes.select(*keep, codec.key_text("key").alias("event_key"), decoded.alias("_d"),
+                              F.col("value"), F.col("timestamp").alias("kafka_timestamp"))
+    # The value is parsed once: the decoded struct is produced by a generator,
+    # which later filters on its fields cannot be pushed beneath (they would
+    # otherwise be rewritten to parse the JSON a second time).
+    once = parsed.select(*keep, "event_key", "kafka_timestamp", "value",
+                         F.inline(F.array(F.struct(F.col("_d").alias("_d")))))
+    return once.select(*keep, "event_key", *codec.event_fields(F.col("_d")), "kafka_timestamp",
+                       codec.is_json_object(F.col("value"), F.col("_d")).alias("_payload_ok"))
 
 
 def classify_columns(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
@@ -138,13 +142,6 @@ def decode_error_counts(envelopes: DataFrame) -> DataFrame:
                     (F.col("_rows") - F.col("records")).alias("duplicate_rows")))
 
 
-def revision_order() -> Column:
-    """Latest revision first by integer ``updated`` (non-integers lowest), then arrival."""
-    return F.struct(F.coalesce(classify.revision_number("updated"), F.lit(-(2 ** 63)).cast("long")),
-                    classify.revision_number("updated").isNotNull(),
-                    "kafka_timestamp", "partition", "offset")
-
-
 def revision_history(envelopes: DataFrame) -> DataFrame:
     records = decode(distinct_records(envelopes)).filter(has_id("id"))
     rev = classify.revision_number("updated")

@@ -31,8 +31,14 @@ def slice_order() -> list[Column]:
 
 
 def default_as_of(stored: DataFrame) -> Column:
-    """The greatest insert time in the table, as a scalar subquery."""
-    return stored.select(F.max("created_at")).scalar()
+    """The greatest insert time in the table, as a literal.
+
+    It is fetched first (one value; Parquet can answer it from file footers)
+    so that the window filter is a literal comparison, which the scan pushes
+    down to skip files, row groups and insert-date partitions.
+    """
+    latest = stored.agg(F.max("created_at").alias("m")).first()["m"]
+    return F.lit(latest).cast("timestamp") if latest is not None else F.lit(None).cast("timestamp")
 
 
 def _as_of_col(stored: DataFrame, as_of) -> Column:
@@ -51,7 +57,11 @@ def ingest_window(stored: DataFrame, hours: float = DEFAULT_HOURS, as_of=None) -
     """Rows inserted at or after as_of - hours (inclusive, no upper bound)."""
     cutoff = _as_of_col(stored, as_of) - F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600.0))
-    return stored.filter(F.col("created_at") >= cutoff)
+    out = stored.filter(F.col("created_at") >= cutoff)
+    if "created_date" in stored.columns:
+        # A table in the clustered layout is partitioned by insert date.
+        out = out.filter(F.col("created_date") >= F.to_date(cutoff))
+    return out
 
 
 def with_classes(df: DataFrame) -> DataFrame:
