@@ -42,6 +42,15 @@ def decode(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
                        codec.is_json_object(F.col("value"), F.col("_d")).alias("_payload_ok"))
 
 
+def decoded_records(envelopes: DataFrame) -> DataFrame:
+    """Decoded records, each (topic, partition, offset) once.
+
+    Values are decoded where they are read and only the decoded fields travel
+    through the de-duplicating shuffle, which is narrower than the raw JSON.
+    """
+    return distinct_records(decode(envelopes))
+
+
 def classify_columns(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Adds event_datetime, magnitude_category, depth_category and processed_at."""
     return df.withColumns({
@@ -54,8 +63,8 @@ def classify_columns(df: DataFrame, processed_at: Column | None = None) -> DataF
 
 def enrich(envelopes: DataFrame, processed_at: Column | None = None, dedupe: bool = True) -> DataFrame:
     """The whole consumer transform: decode and classify every distinct record."""
-    records = distinct_records(envelopes) if dedupe else envelopes
-    return classify_columns(decode(records), processed_at)
+    decoded = decoded_records(envelopes) if dedupe else decode(envelopes)
+    return classify_columns(decoded, processed_at)
 
 
 def enriched_view(enriched: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def split_refused(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def store_rejects(envelopes: DataFrame) -> DataFrame:
     """Records the event table must refuse, with their reasons."""
-    _, refused = split_refused(decode(distinct_records(envelopes)))
+    _, refused = split_refused(decoded_records(envelopes))
     return refused.select("partition", "offset", "event_key", "id", "reasons")
 
 
@@ -116,14 +125,14 @@ def first_arrivals(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def dedupe_first_arrival(envelopes: DataFrame) -> DataFrame:
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     return first_arrivals(records, ["partition", "offset", "kafka_timestamp", "magnitude",
                                     "timestamp", "updated"])
 
 
 def key_mismatches(envelopes: DataFrame) -> DataFrame:
     """Records whose key text and payload id differ (null against text counts)."""
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     return (records.filter(~F.col("event_key").eqNullSafe(F.col("id")))
             .select("partition", "offset", "event_key", "id"))
 
@@ -131,7 +140,7 @@ def key_mismatches(envelopes: DataFrame) -> DataFrame:
 def decode_error_counts(envelopes: DataFrame) -> DataFrame:
     """Per topic partition: records, undecodable payloads, null keys, missing ids, copies."""
     rows = envelopes.groupBy("partition").agg(F.count(F.lit(1)).alias("_rows"))
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     per = records.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("_payload_ok")).alias("bad_payload"),
@@ -143,7 +152,7 @@ def decode_error_counts(envelopes: DataFrame) -> DataFrame:
 
 
 def revision_history(envelopes: DataFrame) -> DataFrame:
-    records = decode(distinct_records(envelopes)).filter(has_id("id"))
+    records = decoded_records(envelopes).filter(has_id("id"))
     rev = classify.revision_number("updated")
     order = F.struct(rev.isNotNull(), F.coalesce(rev, F.lit(0).cast("long")),
                      "kafka_timestamp", "partition", "offset")
@@ -159,7 +168,7 @@ def revision_history(envelopes: DataFrame) -> DataFrame:
 
 def delivery_lag_percentiles(envelopes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per delivery hour: records and approximate p50 / p95 of event-to-broker delay."""
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     lag = F.when(F.col("timestamp").isNotNull() & (F.col("timestamp") != 0),
                  (F.unix_micros("kafka_timestamp") - F.col("timestamp") * 1000) / 1e6)
     pct = F.percentile_approx(lag, F.array(F.lit(0.5), F.lit(0.95)), accuracy)
@@ -170,7 +179,7 @@ def delivery_lag_percentiles(envelopes: DataFrame, accuracy: int = 10_000) -> Da
 
 
 def distinct_events_per_hour_approx(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     return (records.withColumn("hour", F.date_trunc("hour", "kafka_timestamp"))
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -194,7 +203,7 @@ def heavy_keys(envelopes: DataFrame, k: int = 20) -> DataFrame:
 
 def reclassified_events(envelopes: DataFrame) -> DataFrame:
     """Ids whose magnitude class differs between earliest and latest revision."""
-    records = classify_columns(decode(distinct_records(envelopes)))
+    records = classify_columns(decoded_records(envelopes))
     rev = classify.revision_number("updated")
     records = records.filter(has_id("id") & rev.isNotNull()).withColumn("_rev", rev)
     order = F.struct("_rev", "kafka_timestamp", "partition", "offset")
@@ -224,7 +233,7 @@ def latest_revisions(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def stale_stored_events(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Stored events whose revision is older than the newest one on the topic."""
-    records = decode(distinct_records(envelopes))
+    records = decoded_records(envelopes)
     latest = latest_revisions(records, ["magnitude", "status"])
     s = stored.select("id", classify.revision_number("updated").alias("stored_updated"),
                       F.col("magnitude").alias("stored_magnitude"))
@@ -236,7 +245,7 @@ def stale_stored_events(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 def store_latency(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per stored event: seconds from the quake to first delivery and to insertion."""
-    records = decode(distinct_records(envelopes.select("key", "value", *RECORD_KEY, "timestamp")))
+    records = decoded_records(envelopes)
     first = (records.filter(F.col("id").isNotNull())
              .groupBy("id").agg(F.min("kafka_timestamp").alias("first_seen")))
     ts_ok = F.col("timestamp").isNotNull() & (F.col("timestamp") != 0)

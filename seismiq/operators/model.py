@@ -23,7 +23,7 @@ FEATURES = ["magnitude", "depth", "sig", "felt"]
 
 def early_features(envelopes: DataFrame) -> DataFrame:
     """Per id: first-arrival features and the alert of its newest revision."""
-    records = messages.decode(messages.distinct_records(envelopes))
+    records = messages.decoded_records(envelopes)
     first = messages.first_arrivals(records, FEATURES)
     latest = messages.latest_revisions(records, ["alert"]).select("id", F.col("alert").alias("label"))
     f = first.join(latest, "id", "left")

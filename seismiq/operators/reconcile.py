@@ -15,7 +15,7 @@ def reconcile_ids(snapshots: DataFrame, envelopes: DataFrame, stored: DataFrame)
     with map-side reduction instead of two full outer joins.
     """
     in_feed = feed.flatten_features(snapshots).select("id", F.lit(1).alias("src"))
-    in_topic = messages.decode(messages.distinct_records(envelopes)).select("id", F.lit(2).alias("src"))
+    in_topic = messages.decoded_records(envelopes).select("id", F.lit(2).alias("src"))
     in_store = stored.select("id", F.lit(3).alias("src"))
     ids = in_feed.unionByName(in_topic).unionByName(in_store).filter(messages.has_id("id"))
     return ids.groupBy("id").agg(
