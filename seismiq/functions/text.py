@@ -19,7 +19,8 @@ def one_decimal(value: Column | str) -> Column:
     """
     v = _col(value)
     text = F.call_function("format_number", v, F.lit("0.0"))
-    negative_zero = (v == 0) & (F.lit(1.0) / v < 0)
+    # -0.0 equals 0.0 in comparisons; its text keeps the sign.
+    negative_zero = (v == 0) & v.cast("string").startswith("-")
     signed = F.when((F.substring(text, 1, 1) != "-") & ((v < 0) | negative_zero),
                     F.concat(F.lit("-"), text)).otherwise(text)
     return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string")).otherwise(signed)

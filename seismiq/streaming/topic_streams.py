@@ -88,7 +88,7 @@ def summary_result(log: UpdateLog) -> DataFrame | None:
         return None
     return latest.agg(F.sum("records").cast("long").alias("records"),
                       F.count_if(messages.has_id("id")).alias("events"),
-                      (F.sum("mag_sum") / F.sum("mag_n")).alias("avg_magnitude"),
+                      F.try_divide(F.sum("mag_sum"), F.sum("mag_n")).alias("avg_magnitude"),
                       F.max("mag_max").alias("max_magnitude"))
 
 

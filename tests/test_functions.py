@@ -31,9 +31,12 @@ def test_event_time_truncates_and_hour_floors(spark):
     assert [r.h for r in rows] == ["2024-01-01 00:00", "1969-12-31 23:00", "1970-01-01 00:00", None]
 
 
-def test_one_decimal_rounds_the_binary_value(spark):
-    vals = [0.25, 4.35, 0.15, -0.04, -0.0, 1234.5, float("nan"), None, 2.0]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
+def test_one_decimal_rounds_the_binary_value(spark, tmp_path):
+    vals = [0.25, 4.35, 0.15, -0.04, -0.0, 0.0, 1234.5, float("nan"), None, 2.0, -2.25]
+    # Written and read back so the expression runs in generated code over a scan.
+    path = str(tmp_path / "vals")
+    spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, x double").write.parquet(path)
+    df = spark.read.parquet(path).orderBy("i")
     got = [r[0] for r in df.select(text.one_decimal("x")).collect()]
     expected = [None if v is None or v != v else f"{v:.1f}" for v in vals]
     assert got == expected
