@@ -154,3 +154,26 @@ def range_scan(stored: DataFrame, t_from=None, t_to=None, m_lo=None, m_hi=None,
         if cond is not None:
             out = out.filter(cond)
     return out
+
+
+def gutenberg_richter_b_value(stored: DataFrame, bin_width: float = 0.1, min_events: int = 2) -> DataFrame:
+    """Per network: completeness magnitude and maximum-likelihood b-value.
+
+    The completeness magnitude Mc is the magnitude bin holding the most events
+    (maximum curvature; ties go to the lower bin).  Over events at or above Mc,
+    b = log10(e) / (mean(M) - (Mc - bin_width / 2)) (Aki's estimator with the
+    correction for binned magnitudes), with standard error b / sqrt(n).  Two
+    grouped aggregates and a join of one row per network.
+    """
+    m = (stored.filter(classify.is_number("magnitude"))
+         .select("net", "magnitude", (F.floor(F.round(F.col("magnitude") / bin_width, 6)) * bin_width).alias("bin")))
+    per_bin = m.groupBy("net", "bin").agg(F.count(F.lit(1)).alias("n"))
+    mc = per_bin.groupBy("net").agg(F.max_by("bin", F.struct("n", -F.col("bin"))).alias("mc"))
+    above = (m.join(mc, m["net"].eqNullSafe(mc["net"])).drop(mc["net"])
+             .filter(F.col("magnitude") >= F.col("mc") - 1e-9))
+    agg = above.groupBy("net", "mc").agg(F.count(F.lit(1)).alias("events"),
+                                        F.avg("magnitude").alias("mean_magnitude"))
+    denom = F.col("mean_magnitude") - (F.col("mc") - bin_width / 2)
+    b = F.when((F.col("events") >= min_events) & (denom > 0), F.log10(F.exp(F.lit(1.0))) / denom)
+    return agg.select("net", F.round("mc", 6).alias("mc"), "events", "mean_magnitude", b.alias("b_value"),
+                      (b / F.sqrt(F.col("events"))).alias("b_stderr"))

@@ -64,3 +64,8 @@ def near_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def associated_event_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seismiq.operators.graph import associated_groups
     return associated_groups(_stored(spark, tables_dir))
+
+
+def gutenberg_richter_b_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per network: completeness magnitude and b-value of the magnitude-frequency law."""
+    return stats.gutenberg_richter_b_value(_stored(spark, tables_dir))
