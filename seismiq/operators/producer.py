@@ -29,7 +29,8 @@ def produce_messages(spark: SparkSession, snapshots: DataFrame, folder: str, cur
         flat = feed.with_cursor(flat, snapshots).filter("kept").drop("kept", "cursor_ms")
     msgs = feed.to_messages(flat)
     if sink_format == "kafka":
-        msgs.select("key", "value").write.format("kafka").options(**(sink_options or {})).save()
+        from seismiq.sources.topic import write_messages
+        write_messages(msgs, "", fmt="kafka", options=sink_options)
         classified.unpersist()
         return msgs
     msgs.write.mode("overwrite").parquet(f"{folder}/messages")

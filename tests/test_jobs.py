@@ -80,3 +80,35 @@ def test_alert_model_beats_majority_on_held_out(spark, tables):
     assert acc >= top - 1e-9
     out = topic.alert_level_model(spark, tables)
     assert out.filter(F.col("predicted_alert").isNull()).count() == 0
+
+
+def test_envelope_topic_round_trip(spark, small_tables):
+    from seismiq.operators import messages
+    from seismiq.sources import topic as topic_io
+    flat = feed.flatten_features(read_table(spark, small_tables, "feed_snapshots"))
+    target = run_folder(spark, "test_topic") + "/topic"
+    topic_io.write_messages(feed.to_messages(flat), target)
+    back = messages.enrich(topic_io.read_messages(spark, target))
+    assert back.count() == flat.count()
+    cols = [c for c in flat.columns if c not in ("feed", "poll_seq", "position")]
+    assert normalise(back.select(*cols).collect()) == normalise(flat.select(*cols).collect())
+    streamed = topic_io.stream_messages(spark, target, max_files_per_trigger=1)
+    q = (messages.enrich(streamed, dedupe=False).writeStream.format("memory").queryName("topic_back")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("topic_back").count() == flat.count()
+
+
+def test_feed_documents_from_files(spark):
+    from seismiq.sources.snapshots import read_feed_documents
+    d = tempfile.mkdtemp(prefix="seismiq-docs-")
+    os.makedirs(f"{d}/quakes.hour")
+    for i in range(3):
+        name = f"{d}/quakes.hour/poll{i}.geojson"
+        with open(name, "w") as f:
+            json.dump({"type": "FeatureCollection", "features": [{"id": f"zz{i}", "properties": {"mag": i}}]}, f)
+        os.utime(name, (1_741_000_000 + 60 * i, 1_741_000_000 + 60 * i))
+    snaps = read_feed_documents(spark, f"{d}/quakes.hour")
+    assert snaps.select("feed").distinct().collect()[0].feed == "quakes.hour"
+    assert sorted(r.poll_seq for r in snaps.collect()) == [1_741_000_000_000 + 60_000 * i for i in range(3)]
+    assert sorted(r.id for r in feed.flatten_features(snaps).collect()) == ["zz0", "zz1", "zz2"]
