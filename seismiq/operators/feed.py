@@ -205,30 +205,45 @@ def poll_counts(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cursor
 
 def poll_cursors(counts: DataFrame) -> DataFrame:
-    """(feed, poll_seq, cursor_ms): end time of the feed's latest earlier non-empty poll."""
+    """(feed, poll_seq, cursor_ms): end time of the feed's latest earlier non-empty poll.
+
+    counts has one row per poll with fetched_at_ms and features_fetched.
+    """
     marked = counts.select("feed", "poll_seq",
                            F.when(F.col("features_fetched") > 0, F.col("fetched_at_ms")).alias("_end"))
     return last_value_before(marked, ["feed"], ["poll_seq"], "_end", "cursor_ms", POLL_BUCKET) \
         .select("feed", "poll_seq", "cursor_ms")
 
 
-def with_cursor(flat: DataFrame, snapshots: DataFrame) -> DataFrame:
+def nonempty_polls(classified: DataFrame) -> DataFrame:
+    """The polls that fetched at least one feature, from their exploded features.
+
+    Only these move the cursor, and only these hold features, so the cursor
+    needs no second pass over the snapshot bodies.
+    """
+    return (classified.groupBy("feed", "poll_seq")
+            .agg(F.max("fetched_at_ms").alias("fetched_at_ms"), F.count(F.lit(1)).alias("features_fetched")))
+
+
+def with_cursor(flat: DataFrame, classified: DataFrame) -> DataFrame:
     """Accepted features with their poll's cursor and whether the cursor keeps them."""
-    cursors = poll_cursors(poll_counts(snapshots))
+    cursors = poll_cursors(nonempty_polls(classified))
     kept = F.col("cursor_ms").isNull() | (F.col("timestamp").isNotNull() & (F.col("timestamp") >= F.col("cursor_ms")))
     return flat.join(cursors, list(POLL_KEY), "left").withColumn("kept", kept)
 
 
 def poll_cursor_filter(snapshots: DataFrame) -> DataFrame:
-    flat = flattened_of(classified_features(snapshots))
-    return (with_cursor(flat, snapshots).filter("kept")
+    classified = classified_features(snapshots)
+    flat = flattened_of(classified)
+    return (with_cursor(flat, classified).filter("kept")
             .select("feed", "poll_seq", "position", "id", "timestamp", "cursor_ms"))
 
 
 def cursor_lost_events(snapshots: DataFrame) -> DataFrame:
     """Ids a feed served whose every appearance the cursor dropped."""
-    flat = flattened_of(classified_features(snapshots)).filter(F.col("id") != "")
-    c = with_cursor(flat, snapshots)
+    classified = classified_features(snapshots)
+    flat = flattened_of(classified).filter(F.col("id") != "")
+    c = with_cursor(flat, classified)
     first = F.min_by(F.struct("poll_seq", "position", "timestamp"), F.struct("poll_seq", "position"))
     return (c.groupBy("feed", "id")
             .agg(F.count_if("kept").alias("_kept"), first.alias("_f"), F.count(F.lit(1)).alias("appearances"))

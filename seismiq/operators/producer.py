@@ -26,7 +26,7 @@ def produce_messages(spark: SparkSession, snapshots: DataFrame, folder: str, cur
     feed.poll_counts(snapshots).write.mode("overwrite").parquet(f"{folder}/poll_counts")
     flat = feed.flattened_of(classified)
     if cursor:
-        flat = feed.with_cursor(flat, snapshots).filter("kept").drop("kept", "cursor_ms")
+        flat = feed.with_cursor(flat, classified).filter("kept").drop("kept", "cursor_ms")
     msgs = feed.to_messages(flat)
     if sink_format == "kafka":
         from seismiq.sources.topic import write_messages

@@ -108,9 +108,9 @@ def histogram(slice_df: DataFrame, column: str, bins: int = BINS) -> DataFrame:
     every value when hi = lo.  Only non-empty bins are returned.
     """
     values = slice_df.select(classify.number_or_null(column).alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # One scalar subquery for both bounds: evaluated once, reused where it appears.
+    bounds = values.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = hi - lo
     b = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("x") - lo) * bins / width), F.lit(bins - 1))).cast("int")
@@ -131,9 +131,8 @@ def hourly_counts(slice_df: DataFrame) -> DataFrame:
 def map_points(slice_df: DataFrame, max_size: float = 15.0) -> DataFrame:
     """One point per positioned event with label, marker size and colour value."""
     m = classify.number_or_null("magnitude")
-    bounds = slice_df.agg(F.max(m).alias("hi"), F.min(m).alias("lo"))
-    hi = bounds.select("hi").scalar()
-    lo = bounds.select("lo").scalar()
+    bounds = slice_df.agg(F.struct(F.max(m).alias("hi"), F.min(m).alias("lo"))).scalar()
+    hi, lo = bounds["hi"], bounds["lo"]
     ok = classify.is_number("magnitude")
     size = F.when(ok & hi.isNotNull() & (hi > 0),
                   max_size * F.sqrt(F.greatest(F.col("magnitude"), F.lit(0.0)) / hi)).otherwise(F.lit(0.0))
