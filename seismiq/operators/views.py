@@ -153,10 +153,12 @@ def latest_table(slice_df: DataFrame, rows: int = 10) -> DataFrame:
                     text.second_text("timestamp").alias("time_text")))
 
 
-def dashboard_views(stored: DataFrame, hours: float = DEFAULT_HOURS, limit: int | None = DEFAULT_LIMIT,
-                    as_of=None) -> dict[str, DataFrame]:
-    """All six views from one slice, which is persisted so it is read once."""
-    s = dashboard_slice(stored, hours, limit, as_of).persist()
+VIEW_NAMES = ("summary_stats", "map_points", "magnitude_histogram", "depth_histogram",
+              "hourly_counts", "latest_table")
+
+
+def views_of_slice(s: DataFrame) -> dict[str, DataFrame]:
+    """The six views of one slice."""
     return {
         "summary_stats": summary_stats(s),
         "map_points": map_points(s),
@@ -167,6 +169,23 @@ def dashboard_views(stored: DataFrame, hours: float = DEFAULT_HOURS, limit: int
     }
 
 
+def dashboard_views(stored: DataFrame, hours: float = DEFAULT_HOURS, limit: int | None = DEFAULT_LIMIT,
+                    as_of=None) -> dict[str, DataFrame]:
+    """All six views from one slice (lazy; see write_views to compute them together)."""
+    return views_of_slice(dashboard_slice(stored, hours, limit, as_of))
+
+
+def write_views(stored: DataFrame, paths: dict[str, str], hours: float = DEFAULT_HOURS,
+                limit: int | None = DEFAULT_LIMIT, as_of=None) -> None:
+    """Computes one refresh: the slice is persisted, read once, and released after the writes."""
+    s = dashboard_slice(stored, hours, limit, as_of).persist()
+    try:
+        for name, df in views_of_slice(s).items():
+            df.write.mode("overwrite").parquet(paths[name])
+    finally:
+        s.unpersist()
+
+
 def views_as_rows(views: dict[str, DataFrame]) -> DataFrame:
     """The views in one frame: view name and each row as a JSON object."""
     frames = [df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))

@@ -58,8 +58,12 @@ def latest_table(spark: SparkSession, tables_dir: str, hours=views.DEFAULT_HOURS
 
 def dashboard_views(spark: SparkSession, tables_dir: str, hours=views.DEFAULT_HOURS,
                     limit=views.DEFAULT_LIMIT, as_of=None) -> DataFrame:
-    """One refresh: the six views from one slice, as (view, row JSON) rows."""
-    return views.views_as_rows(views.dashboard_views(_stored(spark, tables_dir), hours, limit, as_of))
+    """One refresh: the six views from one slice, written together, as (view, row JSON) rows."""
+    from seismiq.session import run_folder
+    folder = run_folder(spark, "dashboard_views")
+    paths = {name: f"{folder}/{name}" for name in views.VIEW_NAMES}
+    views.write_views(_stored(spark, tables_dir), paths, hours, limit, as_of)
+    return views.views_as_rows({name: spark.read.parquet(p) for name, p in paths.items()})
 
 
 def request_views(spark: SparkSession, tables_dir: str) -> DataFrame:
