@@ -68,7 +68,7 @@ def hour_index(ts_ms: Column | str = "timestamp") -> Column:
 
 def utc_day(ts_ms: Column | str = "timestamp") -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(_col(ts_ms).cast("long") / MS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(ts_ms).cast("long") / MS_PER_DAY).try_cast("int"))
 
 
 def is_number(c: Column | str) -> Column:
