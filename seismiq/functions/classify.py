@@ -66,6 +66,17 @@ def hour_index(ts_ms: Column | str = "timestamp") -> Column:
     return F.floor(_col(ts_ms).cast("long") / MS_PER_HOUR).cast("long")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """A timestamp floored to the start of its UTC hour, whatever the session zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def date_of(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).try_cast("int"))
+
+
 def utc_day(ts_ms: Column | str = "timestamp") -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session zone."""
     return F.date_from_unix_date(F.floor(_col(ts_ms).cast("long") / MS_PER_DAY).try_cast("int"))

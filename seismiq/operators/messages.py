@@ -172,7 +172,7 @@ def delivery_lag_percentiles(envelopes: DataFrame, accuracy: int = 10_000) -> Da
     lag = F.when(F.col("timestamp").isNotNull() & (F.col("timestamp") != 0),
                  (F.unix_micros("kafka_timestamp") - F.col("timestamp") * 1000) / 1e6)
     pct = F.percentile_approx(lag, F.array(F.lit(0.5), F.lit(0.95)), accuracy)
-    return (records.withColumn("hour", F.date_trunc("hour", "kafka_timestamp"))
+    return (records.withColumn("hour", classify.hour_start("kafka_timestamp"))
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("records"), pct.alias("_p"))
             .select("hour", "records", F.col("_p")[0].alias("p50_lag_s"), F.col("_p")[1].alias("p95_lag_s")))
@@ -180,7 +180,7 @@ def delivery_lag_percentiles(envelopes: DataFrame, accuracy: int = 10_000) -> Da
 
 def distinct_events_per_hour_approx(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
     records = decoded_records(envelopes)
-    return (records.withColumn("hour", F.date_trunc("hour", "kafka_timestamp"))
+    return (records.withColumn("hour", classify.hour_start("kafka_timestamp"))
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct(F.when(has_id("id"), F.col("id")), rsd).alias("approx_ids")))

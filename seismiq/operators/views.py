@@ -60,7 +60,7 @@ def ingest_window(stored: DataFrame, hours: float = DEFAULT_HOURS, as_of=None) -
     out = stored.filter(F.col("created_at") >= cutoff)
     if "created_date" in stored.columns:
         # A table in the clustered layout is partitioned by insert date.
-        out = out.filter(F.col("created_date") >= F.to_date(cutoff))
+        out = out.filter(F.col("created_date") >= classify.date_of(cutoff))
     return out
 
 

@@ -68,7 +68,7 @@ def hourly_result(log: UpdateLog) -> DataFrame | None:
 def late_agg(records: DataFrame, late_1h_ms: int = 3_600_000, late_1d_ms: int = 86_400_000) -> DataFrame:
     delay_ms = F.unix_millis("kafka_timestamp") - F.col("timestamp")
     has_t = F.col("timestamp").isNotNull()
-    return (records.groupBy(F.date_trunc("hour", "kafka_timestamp").alias("hour"))
+    return (records.groupBy(classify.hour_start("kafka_timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(has_t & (delay_ms > late_1h_ms)).alias("late_1h"),
                  F.count_if(has_t & (delay_ms > late_1d_ms)).alias("late_1d")))

@@ -51,3 +51,20 @@ def test_second_text(spark):
 def test_revision_number(spark):
     df = spark.createDataFrame([("1741017237000",), ("None",), ("",), (None,), ("12a",)], "u string")
     assert [r[0] for r in df.select(classify.revision_number("u")).collect()] == [1741017237000, None, None, None, None]
+
+
+def test_hours_and_dates_ignore_the_session_zone(spark):
+    import datetime as dt
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(1741000000123,)], "t long").select(
+            classify.event_hour("t").alias("h"), classify.utc_day("t").alias("d"),
+            classify.hour_start(F.timestamp_millis(F.col("t"))).alias("hs"),
+            classify.date_of(F.timestamp_millis(F.lit(1741046399999))).alias("dd"),
+            text.second_text("t").alias("s"))
+        r = df.first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.h == r.hs == dt.datetime(2025, 3, 3, 11, 0)
+    assert r.d == dt.date(2025, 3, 3) and r.dd == dt.date(2025, 3, 3)
+    assert r.s == "2025-03-03 11:06:40"
