@@ -1,5 +1,10 @@
 """The consumer with the store-once rule kept in streaming state.
 
+This is the consumer for continuous operation against a large table: small
+micro-batches, each touching few ids.  Backfills of a whole archive in a few
+large batches are cheaper with ``streaming.jobs.start_consumer``, whose
+per-batch check is one semi-join against the stored ids.
+
 Each event id has one state entry, "already stored", kept in the state store
 (RocksDB on a cluster).  The ids of the table the stream starts from are
 loaded once as the initial state, so a micro-batch only looks up the ids it
@@ -88,11 +93,11 @@ def start_state_consumer(spark: SparkSession, stream: DataFrame, table: store.Ev
     """Appends each valid id's first record once, with refusals quarantined by a second query.
 
     Returns the two queries (appends, refusals).  The per-id state needs the
-    RocksDB state store, which is selected for the session if another is set.
+    RocksDB state store (``seismiq.session.build_session`` selects it).
     """
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != rocksdb:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", rocksdb)
+    if "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
+        raise ValueError("the state consumer needs spark.sql.streaming.stateStore.providerClass="
+                         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     enriched = messages.enrich(stream, dedupe=False)
     tagged = enriched.withColumn("reasons", messages.refusal_reasons(enriched))
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
