@@ -258,7 +258,3 @@ def store_latency(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
             .select("id", "timestamp", "first_seen", "created_at",
                     since_quake("first_seen").alias("to_topic_s"),
                     since_quake("created_at").alias("to_store_s")))
-
-
-def event_columns_of(df: DataFrame) -> list[str]:
-    return [c for c in EVENT_COLUMNS if c in df.columns]

@@ -54,9 +54,3 @@ class UpdateLog:
         latest = (raw.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v")))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in value_cols])
-
-
-def foreach_writer(log: UpdateLog):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-    return write

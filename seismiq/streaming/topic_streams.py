@@ -46,9 +46,6 @@ def first_seen_agg(records: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("records")))
 
 
-def first_seen_result(log: UpdateLog) -> DataFrame | None:
-    return log.latest()
-
 
 def hourly_id_agg(records: DataFrame) -> DataFrame:
     """Records per (event hour, id); distinct ids per hour are counted on read."""

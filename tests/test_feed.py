@@ -87,6 +87,7 @@ def test_rejects_and_kinds(spark):
     kinds = {r.position: r.kind for r in feed.feature_explode(s).collect()}
     assert kinds[1] == "string" and kinds[10] == "number" and kinds[11] == "null" and kinds[0] == "object"
     flat = {r.position: r.id for r in feed.flatten_features(s).collect()}
+    assert {reason for reason, _ in rej.values()} <= set(feed.REJECT_REASONS)
     assert sorted(flat) == [0, 6, 7, 8, 9]
     assert flat[6] is None and flat[9] == ""
 
