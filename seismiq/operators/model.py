@@ -52,8 +52,12 @@ def alert_level_model(envelopes: DataFrame, stored: DataFrame, seed: int = 7) ->
     """Predicted alert levels for events without one (stored or seen on the topic)."""
     feats = early_features(envelopes)
     stored_alert = stored.select("id", F.col("alert").alias("stored_alert"))
+    # Training reads the examples many times: materialise the one-row-per-id
+    # feature table once (checkpointed to the shared folder) instead of
+    # decoding the topic again on every pass.
     feats = feats.join(stored_alert, "id", "left").withColumn(
-        "label", F.coalesce(F.nullif("label", F.lit("")), F.nullif("stored_alert", F.lit(""))))
+        "label", F.coalesce(F.nullif("label", F.lit("")), F.nullif("stored_alert", F.lit("")))) \
+        .select("id", *FEATURES, "label").checkpoint()
     known = feats.filter(F.col("label").isNotNull())
     unknown = feats.filter(F.col("label").isNull())
     model, labels = train(known.select("id", *FEATURES, "label"), seed)
