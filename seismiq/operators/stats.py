@@ -177,3 +177,61 @@ def gutenberg_richter_b_value(stored: DataFrame, bin_width: float = 0.1, min_eve
     b = F.when((F.col("events") >= min_events) & (denom > 0), F.log10(F.exp(F.lit(1.0))) / denom)
     return agg.select("net", F.round("mc", 6).alias("mc"), "events", "mean_magnitude", b.alias("b_value"),
                       (b / F.sqrt(F.col("events"))).alias("b_stderr"))
+
+
+EARTH_RADIUS_KM = 6371.0
+KM_PER_DEGREE = EARTH_RADIUS_KM * 3.141592653589793 / 180
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in km between two positions in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
+
+
+def aftershock_sequences(stored: DataFrame, min_magnitude: float = 5.0) -> DataFrame:
+    """Per event of magnitude min_magnitude or more: the smaller events that followed it
+    within its Gardner-Knopoff space-time window.
+
+    Window: L = 10^(0.1238 M + 0.983) km; T = 10^(0.032 M + 2.7389) days for
+    M >= 6.5, else 10^(0.5409 M - 0.547) days.  An aftershock comes after the
+    main event, at most T later, at most L away (great circle), with a smaller
+    magnitude.  Main events are spread over the days and one-degree latitude
+    bands their window covers, and events are joined on (day, band): an exact
+    equi-join, since an event within L km lies within L / 111.19 degrees of
+    latitude.
+    """
+    D = 86_400_000
+    ok = (F.col("timestamp").isNotNull() & (F.col("timestamp") != 0) & classify.is_number("magnitude")
+          & classify.is_number("latitude") & classify.is_number("longitude"))
+    ev = stored.filter(ok).select("id", "magnitude", "timestamp", "latitude", "longitude")
+    m = F.col("magnitude")
+    main = (ev.filter(m >= min_magnitude)
+            .withColumn("window_km", F.pow(F.lit(10.0), 0.1238 * m + 0.983))
+            .withColumn("window_days", F.when(m >= 6.5, F.pow(F.lit(10.0), 0.032 * m + 2.7389))
+                        .otherwise(F.pow(F.lit(10.0), 0.5409 * m - 0.547)))
+            .withColumn("t_end", F.col("timestamp") + F.floor(F.col("window_days") * D).cast("long")))
+    dlat = F.col("window_km") / KM_PER_DEGREE * (1 + 1e-9)
+    # Windows reach years ahead; days past the latest event hold nothing to join.
+    last_day = F.floor(ev.agg(F.max("timestamp")).scalar() / D)
+    keyed = main.select(
+        F.col("id").alias("main_id"), F.col("magnitude").alias("main_mag"), F.col("timestamp").alias("main_ts"),
+        F.col("latitude").alias("main_lat"), F.col("longitude").alias("main_lon"), "window_km", "t_end",
+        F.explode(F.sequence(F.floor(F.col("timestamp") / D),
+                             F.least(F.floor(F.col("t_end") / D), last_day))).alias("day"),
+        F.explode(F.sequence(F.floor(F.col("latitude") - dlat), F.floor(F.col("latitude") + dlat))).alias("band"))
+    events = ev.select("id", "magnitude", "timestamp", "latitude", "longitude",
+                       F.floor(F.col("timestamp") / D).alias("day"), F.floor("latitude").alias("band"))
+    hits = (keyed.join(events, ["day", "band"])
+            .filter((F.col("timestamp") > F.col("main_ts")) & (F.col("timestamp") <= F.col("t_end"))
+                    & (F.col("magnitude") < F.col("main_mag"))
+                    & (haversine_km(F.col("main_lat"), F.col("main_lon"), F.col("latitude"), F.col("longitude"))
+                       <= F.col("window_km"))))
+    per_main = hits.groupBy("main_id").agg(F.count(F.lit(1)).alias("aftershocks"),
+                                          F.max("magnitude").alias("max_aftershock_magnitude"))
+    return (main.join(per_main, main["id"] == per_main["main_id"], "left")
+            .select("id", "magnitude", "timestamp", "window_km", "window_days",
+                    F.coalesce("aftershocks", F.lit(0)).cast("long").alias("aftershocks"),
+                    "max_aftershock_magnitude"))

@@ -69,3 +69,8 @@ def associated_event_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gutenberg_richter_b_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per network: completeness magnitude and b-value of the magnitude-frequency law."""
     return stats.gutenberg_richter_b_value(_stored(spark, tables_dir))
+
+
+def aftershock_sequences(spark: SparkSession, tables_dir: str, min_magnitude: float = 5.0) -> DataFrame:
+    """Per large event: the smaller events inside its space-time window."""
+    return stats.aftershock_sequences(_stored(spark, tables_dir), min_magnitude)
