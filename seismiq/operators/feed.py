@@ -29,14 +29,8 @@ REJECT_REASONS = ("not_object", "null_properties", "null_geometry", "null_coordi
 
 # ---------------------------------------------------------------- JSON typing
 
-def json_type(v: Column) -> Column:
-    """The JSON type of a variant: object, array, string, number, boolean or null.
-
-    SQL null (the key is absent) gives SQL null.
-    """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
+def _kind_of_schema(s: Column) -> Column:
+    return (F.when(s.startswith("OBJECT"), F.lit("object"))
             .when(s.startswith("ARRAY"), F.lit("array"))
             .when(s == "STRING", F.lit("string"))
             .when(s == "BOOLEAN", F.lit("boolean"))
@@ -44,6 +38,14 @@ def json_type(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def json_type(v: Column) -> Column:
+    """The JSON type of a variant: object, array, string, number, boolean or null.
+
+    SQL null (the key is absent) gives SQL null.
+    """
+    return F.when(v.isNotNull(), _kind_of_schema(F.schema_of_variant(v)))
+
+
 def _get(v: Column, path: str, as_type: str = "variant") -> Column:
     return F.try_variant_get(v, path, as_type)
 
@@ -66,15 +68,6 @@ def _typed_from(v: Column, kind: Column, schema: Column, f: Field) -> Column:
     raise TypeError(f.dtype)
 
 
-def _kind_of_schema(s: Column) -> Column:
-    return (F.when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s == "VOID", F.lit("null"))
-            .otherwise(F.lit("number")))
-
-
 def flatten(df: DataFrame, feature: str = "feature", keep: list[str] | None = None) -> DataFrame:
     """Projects a column of feature variants to the 28 event fields.
 
