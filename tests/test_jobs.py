@@ -112,3 +112,20 @@ def test_feed_documents_from_files(spark):
     assert snaps.select("feed").distinct().collect()[0].feed == "quakes.hour"
     assert sorted(r.poll_seq for r in snaps.collect()) == [1_741_000_000_000 + 60_000 * i for i in range(3)]
     assert sorted(r.id for r in feed.flatten_features(snaps).collect()) == ["zz0", "zz1", "zz2"]
+
+
+def test_feed_documents_as_a_stream(spark):
+    from seismiq.sources.snapshots import stream_feed_documents
+    d = tempfile.mkdtemp(prefix="seismiq-docstream-")
+    os.makedirs(f"{d}/quakes.day")
+    for i in range(2):
+        name = f"{d}/quakes.day/poll{i}.geojson"
+        with open(name, "w") as f:
+            json.dump({"type": "FeatureCollection", "features": [{"id": f"s{i}"}, {"id": f"t{i}"}]}, f)
+        os.utime(name, (1_741_000_000 + 60 * i, 1_741_000_000 + 60 * i))
+    q = (stream_feed_documents(spark, f"{d}/quakes.day", max_files_per_trigger=1).writeStream
+         .format("memory").queryName("docs_stream").trigger(availableNow=True).start())
+    q.awaitTermination()
+    snaps = spark.table("docs_stream")
+    assert snaps.count() == 2 and {r.feed for r in snaps.collect()} == {"quakes.day"}
+    assert sorted(r.id for r in feed.flatten_features(snaps).collect()) == ["s0", "s1", "t0", "t1"]
