@@ -28,7 +28,7 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL text for a job name, with shared fragments filled in; None if there is none."""
     sql = _read(name)
     if sql is None:
