@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import byte_bpe, language, simhash
+from seismiq.llm import byte_bpe, context_tree, language, simhash, word_counts
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,10 @@ def token_ids(spark: SparkSession, sf_dir: str, rank_file: str | None = None) ->
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a context tree and under word counts, both learned outside the held-out fold."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", in_fold(7).alias("held_out"))
+    tree = spark.sparkContext.broadcast(context_tree.fit_context_tree(docs.filter(~F.col("held_out"))))
+    return word_counts.score_words(docs, ~F.col("held_out"), lambda texts: tree.value.score(texts), ["doc_id", "held_out"])
