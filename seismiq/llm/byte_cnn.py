@@ -108,8 +108,7 @@ class ByteNetwork:
         spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
             rows = np.concatenate([rng.choice(g, batch // 2) for g in groups])
-            # Half way between equal and true shares: rare labels count, and scores stay near probabilities.
-            weight = np.repeat(share + 0.5, batch // 2)
+            weight = np.repeat(2 * share, batch // 2)
             found = self.gradient(*self.blocks(column.take(pa.array(rows))), label[rows], weight)
             speed = rate * min(1, 2 * (1 - step / (steps + 1)))
             for k, g in found.items():

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import byte_bpe, context_tree, language, simhash, word_counts
+from seismiq.llm import byte_bpe, byte_cnn, context_tree, decontaminate, language, line_rules, secrets, sharding, simhash, site_tree, word_counts
+
+GOOD = 0.7  # quality score from which a document counts as good
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -52,3 +54,48 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", in_fold(7).alias("held_out"))
     tree = spark.sparkContext.broadcast(context_tree.fit_context_tree(docs.filter(~F.col("held_out"))))
     return word_counts.score_words(docs, ~F.col("held_out"), lambda texts: tree.value.score(texts), ["doc_id", "held_out"])
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learned from the labels outside the held-out fold."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", in_fold(4).alias("held_out"))
+    labelled = docs.filter(~F.col("held_out")).join(table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    scored = byte_cnn.score_quality(docs, byte_cnn.fit_quality(labelled), keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per document and benchmark item that the document holds, with the edits between them."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_items(docs, table(spark, sf_dir, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", F.inline("found"))
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard, of 24 with near equal bytes, and its slot there."""
+    placed = sharding.shard_by_bytes(table(spark, sf_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = site_tree.extract_main_text(table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document, counted by kind and listed by place."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_markov(*secrets.labelled_strings(docs))).select("doc_id", "spans")
+    last_base = secrets.KINDS.index("hex")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
+    names = F.array(*map(F.lit, secrets.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] <= last_base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts under the quality rules, and whether it is kept."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    return line_rules.apply_rules(docs, keep=["doc_id"]).drop("frequent")

@@ -171,20 +171,32 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of docs.
+    """(doc_id, copy, fingerprint, component, component_id) for every row of docs.
 
-    Documents link when their fingerprints differ in max_bits bits or fewer;
-    component_id is the smallest doc_id that links reach, the document's own
-    included (null ids are passed over, and a component of null ids has null).
-    Equal fingerprints are one node, however many documents share it.
+    Documents link when their fingerprints differ in max_bits bits or fewer.
+    component names what links reach; component_id is the smallest doc_id in it,
+    the document's own included (null ids are passed over; a component of null
+    ids alone has null).  copy is a hash of the text.  Equal fingerprints are
+    one node, however many documents share it.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "simhash")
-    fingerprints(docs.select("doc_id", "text"), shingle, ["doc_id"]).write.parquet(folder)
+    fingerprints(docs.select("doc_id", F.xxhash64("text").alias("copy"), "text"), shingle, ["doc_id", "copy"]).write.parquet(folder)
     marked = spark.read.parquet(folder)
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     linked = connected_components(fingerprint_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
     of_label = linked.join(nodes, "fingerprint").groupBy("label").agg(F.min("least").alias("component_id"))
-    merged = linked.join(of_label, "label").select("fingerprint", "component_id")
-    components = nodes.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least").alias("component_id"))
-    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    merged = linked.join(of_label, "label").select("fingerprint", "label", "component_id")
+    components = nodes.join(merged, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("label", "fingerprint").alias("component"), F.when(F.col("label").isNull(), F.col("least")).otherwise(F.col("component_id")).alias("component_id"))
+    return marked.join(components, "fingerprint").select("doc_id", "copy", "fingerprint", "component", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """docs with one row of each component: the one with the smallest doc_id (a null id only where there is no other)."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy")).alias("first")
+    stay = (near_duplicates(docs, shingle, max_bits).groupBy("component").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.copy").alias("_copy")))
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = marked["doc_id"].eqNullSafe(stay["_id"]) & (marked["_text_hash"] == stay["_copy"])
+    return marked.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
