@@ -16,9 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seismiq.llm.text_batches import text_pieces
 from seismiq.session import run_folder
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
 END = b""  # stands for the end of a text; no word is empty
 
 
@@ -90,7 +92,8 @@ def score_words(docs: DataFrame, training: Column, score_texts, keep: list[str])
             n.append(len(values))
             n_known.append(len(values) - values.count(0.0))
             word_log.append(sum(values))
-        scores = np.concatenate([score_texts(chunk) for chunk in rows.column("text").chunks] or [np.zeros(0)])
+        pieces = text_pieces([rows], "text", PIECE_BYTES)
+        scores = np.concatenate([np.zeros(0), *(score_texts(piece.column("text")) for piece in pieces)])
         out = rows.select(keep)
         for name, column in (("n_tokens", n), ("n_known", n_known), ("word_log", word_log), ("score", scores)):
             out = out.append_column(name, pa.array(column))
