@@ -17,10 +17,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from seismiq.llm.text_batches import map_texts
+from seismiq.llm.text_batches import gather, map_texts, text_pieces
 
 # The pre-token pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -162,10 +163,8 @@ class BytePairEncoder:
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         sizes = np.array([len(p) for p in parts], np.int64)
         index = np.concatenate([*parts, np.zeros(0, np.int32)])
-        length = self.starts[index + 1] - self.starts[index]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        flat = np.arange(ends[-1]) + np.repeat(self.starts[index] - ends[:-1], length)
-        return self.ids[flat], ends[np.concatenate([[0], np.cumsum(sizes)])]
+        places, ends = gather(self.starts, index)
+        return self.ids[places], ends[np.concatenate([[0], np.cumsum(sizes)])]
 
 
 @lru_cache(maxsize=2)
@@ -193,11 +192,14 @@ def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
 
     def decode(batches):
-        token = shared.value.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column("ids").to_pylist()]
-            names = [c for c in batch.schema.names if c != "decoded"]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + [pa.array(texts, pa.binary())],
-                                             names=[*names, "decoded"])
+        letters = np.frombuffer(b"".join(shared.value), np.uint8)
+        starts = np.concatenate([[0], np.cumsum([len(t) for t in shared.value])])
+        for piece in text_pieces(batches, "ids", PIECE_BYTES // 8):
+            ids = pc.fill_null(piece.column("ids"), [])
+            places, ends = gather(starts, ids.flatten().to_numpy())
+            cuts = ends[np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)), dtype=np.int64)])]
+            decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(letters[places])])
+            names = [c for c in piece.schema.names if c != "decoded"]
+            yield pa.RecordBatch.from_arrays([piece.column(c) for c in names] + [decoded], names=[*names, "decoded"])
 
     return encoded.mapInArrow(decode, schema)

@@ -19,12 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 PIECE_BYTES = 4 << 20
 
 
-def text_pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, cut so that a piece holds about max_bytes of text; one longer text is a piece of its own."""
+def text_pieces(batches: Iterable[pa.RecordBatch | pa.Table], column: str, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The rows of the batches, cut so that a piece holds about max_bytes of text; one longer text is a piece of its own.
+
+    For a column of arrays the pieces hold about max_bytes elements.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = np.asarray(pc.fill_null(length(values), 0))
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
@@ -43,6 +48,13 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
+def gather(starts: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs that begin at starts in a flat array: the places of the runs numbered index, one after another, and where each begins there."""
+    length = starts[index + 1] - starts[index]
+    ends = np.concatenate([[0], np.cumsum(length)])
+    return np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], length), ends
+
+
 def map_texts(docs: DataFrame, score: Callable[[pa.Array], dict[str, object]], added: str,
               keep: list[str] | None = None, column: str = "text", max_bytes: int = PIECE_BYTES) -> DataFrame:
     """docs with the columns that score computes from the text column.
