@@ -40,9 +40,14 @@ def depth_category(depth: Column | str = "depth", null_label: str | None = None)
     return class_label(depth, DEPTH_CLASSES, DEPTH_TOP, null_label)
 
 
+def _time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999, as for times in another unit."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
+
+
 def event_datetime(ts_ms: Column | str = "timestamp") -> Column:
-    """Epoch milliseconds to a timestamp of whole seconds, truncated toward zero."""
-    return F.timestamp_seconds(_trunc_div(_col(ts_ms).cast("long"), 1000))
+    """Epoch milliseconds to a timestamp of whole seconds, truncated toward zero; null if no time can be formed."""
+    return _time(_trunc_div(_col(ts_ms).cast("long"), 1000))
 
 
 def _trunc_div(v: Column, d: int) -> Column:
@@ -57,8 +62,8 @@ def floor_ms(ts_ms: Column | str, unit_ms: int) -> Column:
 
 
 def event_hour(ts_ms: Column | str = "timestamp") -> Column:
-    """Start of the UTC hour containing epoch milliseconds; null stays null."""
-    return F.timestamp_seconds(F.floor(floor_ms(ts_ms, MS_PER_HOUR) / 1000).cast("long"))
+    """Start of the UTC hour containing epoch milliseconds; null if no time can be formed."""
+    return _time(F.floor(floor_ms(ts_ms, MS_PER_HOUR) / 1000).cast("long"))
 
 
 def hour_index(ts_ms: Column | str = "timestamp") -> Column:

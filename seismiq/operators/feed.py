@@ -118,26 +118,20 @@ def reject_reason(e: Column) -> Column:
 
 # ---------------------------------------------------------------- polls
 
-def distinct_polls(snapshots: DataFrame) -> DataFrame:
-    """One row per (feed, poll_seq); archived copies are identical, so any copy serves."""
-    return snapshots.dropDuplicates(list(POLL_KEY))
+def parse_polls(snapshots: DataFrame) -> DataFrame:
+    """Every archived row with fetch_ok and the features array (null when there is none).
 
-
-def parse_polls(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct polls with fetch_ok and the features array (null when there is none).
-
-    fetch_ok: status 200 and a body that parses as a JSON object.  The body is
-    parsed once; the array keeps each element as a variant.
+    fetch_ok: status 200 and a body that parses as a JSON object; of a key that
+    occurs twice the last value counts.  The body is parsed where it is read
+    and goes no further.  Archived copies of a poll are identical, so callers
+    drop them from their own, much narrower rows.
     """
-    polls = distinct_polls(snapshots) if dedupe else snapshots
-    doc = F.try_parse_json("body")
-    is_object = F.ltrim(F.col("body")).startswith("{")
-    polls = polls.withColumn("_doc", F.when((F.col("http_status") == 200) & is_object, doc))
-    ok = F.coalesce(F.col("_doc").isNotNull(), F.lit(False))
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    polls = snapshots.withColumn("_doc", F.when(F.col("http_status") == 200, F.try_parse_json("body")))
+    ok = F.coalesce(json_type(F.col("_doc")) == "object", F.lit(False))
     return polls.select("feed", "poll_seq", "fetched_at_ms", "http_status",
                         ok.alias("fetch_ok"),
-                        _get(F.col("_doc"), "$.features", "array<variant>").alias("features"),
-                        F.when(ok, json_type(_get(F.col("_doc"), "$.features"))).alias("features_kind"))
+                        F.when(ok, _get(F.col("_doc"), "$.features", "array<variant>")).alias("features"))
 
 
 def explode_features(polls: DataFrame) -> DataFrame:
@@ -151,25 +145,28 @@ def feature_explode(snapshots: DataFrame) -> DataFrame:
     idv = _get(F.col("feature"), "$.id")
     return f.select("feed", "poll_seq", "fetched_at_ms", "position",
                     F.when(json_type(idv) == "string", _get(idv, "$", "string")).alias("feature_id"),
-                    json_type(F.col("feature")).alias("kind"))
+                    json_type(F.col("feature")).alias("kind")).dropDuplicates(list(FEATURE_KEY))
 
 
 def classified_features(snapshots: DataFrame) -> DataFrame:
-    """Every feature with its reject reason (null when accepted)."""
+    """Every feature of every archived row with its reject reason (null when accepted)."""
     f = explode_features(parse_polls(snapshots))
     return f.withColumn("reason", reject_reason(F.col("feature")))
 
 
-def rejects_of(classified: DataFrame) -> DataFrame:
+def rejects_of(classified: DataFrame, with_feature: bool = False) -> DataFrame:
+    """Features with a reason against them; with_feature adds their JSON text."""
+    whole = [F.to_json("feature").alias("feature")] if with_feature else []
     return (classified.filter(F.col("reason").isNotNull())
             .select("feed", "poll_seq", "position", "reason",
-                    F.to_json(_get(F.col("feature"), "$.id")).alias("id")))
+                    F.to_json(_get(F.col("feature"), "$.id")).alias("id"), *whole)
+            .dropDuplicates(list(FEATURE_KEY)))
 
 
 def flattened_of(classified: DataFrame) -> DataFrame:
     """Accepted features as flat event records, keyed by feed, poll and position."""
     accepted = classified.filter(F.col("reason").isNull())
-    return flatten(accepted, "feature", ["feed", "poll_seq", "fetched_at_ms", "position"])
+    return flatten(accepted, "feature", ["feed", "poll_seq", "fetched_at_ms", "position"]).dropDuplicates(list(FEATURE_KEY))
 
 
 def feature_rejects(snapshots: DataFrame) -> DataFrame:
@@ -192,7 +189,7 @@ def poll_counts(snapshots: DataFrame) -> DataFrame:
     return polls.select("feed", "poll_seq", "fetched_at_ms", "fetch_ok",
                         fetched.cast("int").alias("features_fetched"),
                         rejected.cast("int").alias("rejected"),
-                        (fetched - rejected).cast("int").alias("events_produced"))
+                        (fetched - rejected).cast("int").alias("events_produced")).dropDuplicates(list(POLL_KEY))
 
 
 # ---------------------------------------------------------------- cursor
@@ -257,7 +254,7 @@ def feed_health(feeds: DataFrame, snapshots: DataFrame) -> DataFrame:
         "feed", "poll_seq", "fetched_at_ms",
         (~status_ok).alias("_failed"),
         (status_ok & (~F.col("fetch_ok") | F.col("features").isNull())).alias("_unusable"),
-        (F.coalesce(F.size("features"), F.lit(-1)) == 0).alias("_empty"))
+        (F.coalesce(F.size("features"), F.lit(-1)) == 0).alias("_empty")).dropDuplicates(list(POLL_KEY))
     gaps = last_value_before(per_poll, ["feed"], ["poll_seq"], "fetched_at_ms", "_prev", POLL_BUCKET)
     agg = gaps.groupBy("feed").agg(
         F.count(F.lit(1)).alias("polls"),

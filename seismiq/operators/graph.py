@@ -64,11 +64,10 @@ def associated_groups(stored: DataFrame) -> DataFrame:
 def near_duplicates(stored: DataFrame, max_dt_ms: int = 2000, max_deg: float = 0.1) -> DataFrame:
     """Pairs id_a < id_b within max_dt_ms in time and max_deg in latitude and longitude.
 
-    Each event is keyed by its (time, latitude) cell, cells being as large as
-    the tolerances; the other side of the join is copied into the 9
-    neighbouring cells, so every qualifying pair meets in exactly one cell and
-    the join stays an equi-join.  Longitude is checked on the candidates of a
-    cell: within two seconds and a tenth of a degree of latitude they are few.
+    Each event is keyed by its (time, latitude, longitude) cell, cells being as
+    large as the tolerances; the other side of the join is copied into the 27
+    cells around, so every qualifying pair meets in exactly one cell and the
+    join stays an equi-join.
     """
     # Cells a hair wider than the tolerance, so rounding never pushes a pair
     # that qualifies two cells apart.
@@ -78,16 +77,19 @@ def near_duplicates(stored: DataFrame, max_dt_ms: int = 2000, max_deg: float = 0
     e = stored.filter(ok).select(
         "id", "timestamp", "latitude", "longitude", "ids",
         F.floor(F.col("timestamp") / max_dt_ms).cast("long").alias("ct"),
-        F.floor(F.col("latitude") / cell).cast("long").alias("cy"))
+        F.floor(F.col("latitude") / cell).cast("long").alias("cy"),
+        F.floor(F.col("longitude") / cell).cast("long").alias("cx"))
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     b = (e.select("*", F.explode(offsets).alias("dt"))
          .select("*", F.explode(offsets).alias("dy"))
+         .select("*", F.explode(offsets).alias("dx"))
          .select(F.col("id").alias("id_b"), F.col("timestamp").alias("ts_b"), F.col("latitude").alias("lat_b"),
                  F.col("longitude").alias("lon_b"), F.col("ids").alias("ids_b"),
-                 (F.col("ct") + F.col("dt")).alias("ct"), (F.col("cy") + F.col("dy")).alias("cy")))
+                 (F.col("ct") + F.col("dt")).alias("ct"), (F.col("cy") + F.col("dy")).alias("cy"),
+                 (F.col("cx") + F.col("dx")).alias("cx")))
     a = e.select(F.col("id").alias("id_a"), F.col("timestamp").alias("ts_a"), F.col("latitude").alias("lat_a"),
-                 F.col("longitude").alias("lon_a"), F.col("ids").alias("ids_a"), "ct", "cy")
-    pairs = (a.join(b, ["ct", "cy"])
+                 F.col("longitude").alias("lon_a"), F.col("ids").alias("ids_a"), "ct", "cy", "cx")
+    pairs = (a.join(b, ["ct", "cy", "cx"])
              .filter((F.col("id_a") < F.col("id_b"))
                      & (F.abs(F.col("ts_b") - F.col("ts_a")) <= max_dt_ms)
                      & (F.abs(F.col("lat_b") - F.col("lat_a")) <= max_deg)

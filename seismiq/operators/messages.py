@@ -170,7 +170,7 @@ def delivery_lag_percentiles(envelopes: DataFrame, accuracy: int = 10_000) -> Da
     """Per delivery hour: records and approximate p50 / p95 of event-to-broker delay."""
     records = decoded_records(envelopes)
     lag = F.when(F.col("timestamp").isNotNull() & (F.col("timestamp") != 0),
-                 (F.unix_micros("kafka_timestamp") - F.col("timestamp") * 1000) / 1e6)
+                 F.try_subtract(F.unix_micros("kafka_timestamp"), F.try_multiply("timestamp", F.lit(1000))) / 1e6)
     pct = F.percentile_approx(lag, F.array(F.lit(0.5), F.lit(0.95)), accuracy)
     return (records.withColumn("hour", classify.hour_start("kafka_timestamp"))
             .groupBy("hour")
@@ -252,7 +252,7 @@ def store_latency(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
 
     def since_quake(t: str) -> Column:
         return F.when(ts_ok & F.col(t).isNotNull(),
-                      (F.unix_micros(t) - F.col("timestamp") * 1000) / 1e6)
+                      F.try_subtract(F.unix_micros(t), F.try_multiply("timestamp", F.lit(1000))) / 1e6)
 
     return (stored.select("id", "timestamp", "created_at").join(first, "id", "left")
             .select("id", "timestamp", "first_seen", "created_at",

@@ -34,7 +34,11 @@ def early_features(envelopes: DataFrame) -> DataFrame:
 def train(examples: DataFrame, seed: int = 7, trees: int = 30):
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="x")
-    forest = RandomForestClassifier(featuresCol="x", labelCol="y", numTrees=trees, maxDepth=6, seed=seed)
+    # Levels above green are rare: every level weighs the same in total.
+    of_label = examples.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    examples = examples.join(of_label, "label").withColumn("weight", 1 / F.col("_n"))
+    forest = RandomForestClassifier(featuresCol="x", labelCol="y", weightCol="weight", minWeightFractionPerNode=0.001,
+                                    numTrees=trees, maxDepth=6, seed=seed)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(examples)
     labels = model.stages[0].labels
     return model, labels
@@ -51,13 +55,15 @@ def predict(model, labels, rows: DataFrame) -> DataFrame:
 def alert_level_model(envelopes: DataFrame, stored: DataFrame, seed: int = 7) -> DataFrame:
     """Predicted alert levels for events without one (stored or seen on the topic)."""
     feats = early_features(envelopes)
-    stored_alert = stored.select("id", F.col("alert").alias("stored_alert"))
+    own = {c: F.coalesce(classify.number_or_null(F.col(c).cast("double")), F.lit(0.0)).alias(f"stored_{c}") for c in FEATURES}
+    stored_alert = stored.select("id", F.col("alert").alias("stored_alert"), *own.values())
     # Training reads the examples many times: materialise the one-row-per-id
     # feature table once (checkpointed to the shared folder) instead of
     # decoding the topic again on every pass.
-    feats = feats.join(stored_alert, "id", "left").withColumn(
-        "label", F.coalesce(F.nullif("label", F.lit("")), F.nullif("stored_alert", F.lit("")))) \
-        .select("id", *FEATURES, "label").checkpoint()
+    # Events that the topic does not carry have their stored values as features.
+    feats = feats.join(stored_alert, "id", "full").select(
+        "id", *[F.coalesce(c, f"stored_{c}").alias(c) for c in FEATURES],
+        F.coalesce(F.nullif("label", F.lit("")), F.nullif("stored_alert", F.lit(""))).alias("label")).checkpoint()
     known = feats.filter(F.col("label").isNotNull())
     unknown = feats.filter(F.col("label").isNull())
     model, labels = train(known.select("id", *FEATURES, "label"), seed)

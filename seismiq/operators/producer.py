@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seismiq.operators import feed
 
@@ -20,9 +19,7 @@ def produce_messages(spark: SparkSession, snapshots: DataFrame, folder: str, cur
     messages as written.
     """
     classified = feed.classified_features(snapshots).persist()
-    feed.rejects_of(classified).join(
-        classified.select("feed", "poll_seq", "position", F.to_json("feature").alias("feature")),
-        list(feed.FEATURE_KEY)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    feed.rejects_of(classified, with_feature=True).write.mode("overwrite").parquet(f"{folder}/quarantine")
     feed.poll_counts(snapshots).write.mode("overwrite").parquet(f"{folder}/poll_counts")
     flat = feed.flattened_of(classified)
     if cursor:
@@ -30,6 +27,8 @@ def produce_messages(spark: SparkSession, snapshots: DataFrame, folder: str, cur
     msgs = feed.to_messages(flat)
     if sink_format == "kafka":
         from seismiq.sources.topic import write_messages
+        # What is returned is what was sent, not a plan that would run the producer again.
+        msgs = msgs.checkpoint()
         write_messages(msgs, "", fmt="kafka", options=sink_options)
         classified.unpersist()
         return msgs

@@ -159,22 +159,21 @@ def range_scan(stored: DataFrame, t_from=None, t_to=None, m_lo=None, m_hi=None,
 def gutenberg_richter_b_value(stored: DataFrame, bin_width: float = 0.1, min_events: int = 2) -> DataFrame:
     """Per network: completeness magnitude and maximum-likelihood b-value.
 
-    The completeness magnitude Mc is the magnitude bin holding the most events
-    (maximum curvature; ties go to the lower bin).  Over events at or above Mc,
-    b = log10(e) / (mean(M) - (Mc - bin_width / 2)) (Aki's estimator with the
-    correction for binned magnitudes), with standard error b / sqrt(n).  Two
-    grouped aggregates and a join of one row per network.
+    Magnitudes are rounded to bins.  The completeness magnitude Mc is the bin
+    holding the most events (maximum curvature; ties go to the lower bin).
+    Over events in bins from Mc on, b = log10(1 + w / (mean(M) - Mc)) / w with
+    bin width w, the maximum-likelihood estimate for binned magnitudes, and its
+    standard error is b / sqrt(n).  Two grouped aggregates and a join of one
+    row per network.
     """
     m = (stored.filter(classify.is_number("magnitude"))
-         .select("net", "magnitude", (F.floor(F.round(F.col("magnitude") / bin_width, 6)) * bin_width).alias("bin")))
+         .select("net", (F.floor(F.round(F.col("magnitude") / bin_width, 6) + 0.5) * bin_width).alias("bin")))
     per_bin = m.groupBy("net", "bin").agg(F.count(F.lit(1)).alias("n"))
     mc = per_bin.groupBy("net").agg(F.max_by("bin", F.struct("n", -F.col("bin"))).alias("mc"))
-    above = (m.join(mc, m["net"].eqNullSafe(mc["net"])).drop(mc["net"])
-             .filter(F.col("magnitude") >= F.col("mc") - 1e-9))
-    agg = above.groupBy("net", "mc").agg(F.count(F.lit(1)).alias("events"),
-                                        F.avg("magnitude").alias("mean_magnitude"))
-    denom = F.col("mean_magnitude") - (F.col("mc") - bin_width / 2)
-    b = F.when((F.col("events") >= min_events) & (denom > 0), F.log10(F.exp(F.lit(1.0))) / denom)
+    above = per_bin.join(mc, per_bin["net"].eqNullSafe(mc["net"])).drop(mc["net"]).filter(F.col("bin") >= F.col("mc") - 1e-9)
+    agg = above.groupBy("net", "mc").agg(F.sum("n").alias("events"), (F.sum(F.col("bin") * F.col("n")) / F.sum("n")).alias("mean_magnitude"))
+    over = F.col("mean_magnitude") - F.col("mc")
+    b = F.when((F.col("events") >= min_events) & (over > 1e-9), F.log10(1 + bin_width / over) / bin_width)
     return agg.select("net", F.round("mc", 6).alias("mc"), "events", "mean_magnitude", b.alias("b_value"),
                       (b / F.sqrt(F.col("events"))).alias("b_stderr"))
 
@@ -191,6 +190,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
+def _cell(degree: Column) -> Column:
+    """A whole degree of longitude, the same after a turn around the globe."""
+    return F.pmod(degree, F.lit(360))
+
+
 def aftershock_sequences(stored: DataFrame, min_magnitude: float = 5.0) -> DataFrame:
     """Per event of magnitude min_magnitude or more: the smaller events that followed it
     within its Gardner-Knopoff space-time window.
@@ -198,10 +202,10 @@ def aftershock_sequences(stored: DataFrame, min_magnitude: float = 5.0) -> DataF
     Window: L = 10^(0.1238 M + 0.983) km; T = 10^(0.032 M + 2.7389) days for
     M >= 6.5, else 10^(0.5409 M - 0.547) days.  An aftershock comes after the
     main event, at most T later, at most L away (great circle), with a smaller
-    magnitude.  Main events are spread over the days and one-degree latitude
-    bands their window covers, and events are joined on (day, band): an exact
-    equi-join, since an event within L km lies within L / 111.19 degrees of
-    latitude.
+    magnitude.  Main events are spread over the days and one-degree cells of
+    latitude and longitude that their window covers, and events are joined on
+    (day, band, cell): an exact equi-join.  Windows that reach near a pole
+    cover all longitudes.
     """
     D = 86_400_000
     ok = (F.col("timestamp").isNotNull() & (F.col("timestamp") != 0) & classify.is_number("magnitude")
@@ -214,6 +218,9 @@ def aftershock_sequences(stored: DataFrame, min_magnitude: float = 5.0) -> DataF
                         .otherwise(F.pow(F.lit(10.0), 0.5409 * m - 0.547)))
             .withColumn("t_end", F.col("timestamp") + F.floor(F.col("window_days") * D).cast("long")))
     dlat = F.col("window_km") / KM_PER_DEGREE * (1 + 1e-9)
+    reach = F.abs("latitude") + dlat
+    dlon = F.when(reach < 89, F.least(dlat / F.cos(F.radians(reach)), F.lit(180.0))).otherwise(180.0)
+    around = F.array_distinct(F.transform(F.sequence(F.floor(F.col("longitude") - dlon), F.floor(F.col("longitude") + dlon)), _cell))
     # Windows reach years ahead; days past the latest event hold nothing to join.
     last_day = F.floor(ev.agg(F.max("timestamp")).scalar() / D)
     keyed = main.select(
@@ -221,10 +228,11 @@ def aftershock_sequences(stored: DataFrame, min_magnitude: float = 5.0) -> DataF
         F.col("latitude").alias("main_lat"), F.col("longitude").alias("main_lon"), "window_km", "t_end",
         F.explode(F.sequence(F.floor(F.col("timestamp") / D),
                              F.least(F.floor(F.col("t_end") / D), last_day))).alias("day"),
-        F.explode(F.sequence(F.floor(F.col("latitude") - dlat), F.floor(F.col("latitude") + dlat))).alias("band"))
+        F.explode(F.sequence(F.floor(F.col("latitude") - dlat), F.floor(F.col("latitude") + dlat))).alias("band"),
+        F.explode(around).alias("cell"))
     events = ev.select("id", "magnitude", "timestamp", "latitude", "longitude",
-                       F.floor(F.col("timestamp") / D).alias("day"), F.floor("latitude").alias("band"))
-    hits = (keyed.join(events, ["day", "band"])
+                       F.floor(F.col("timestamp") / D).alias("day"), F.floor("latitude").alias("band"), _cell(F.floor("longitude")).alias("cell"))
+    hits = (keyed.join(events, ["day", "band", "cell"])
             .filter((F.col("timestamp") > F.col("main_ts")) & (F.col("timestamp") <= F.col("t_end"))
                     & (F.col("magnitude") < F.col("main_mag"))
                     & (haversine_km(F.col("main_lat"), F.col("main_lon"), F.col("latitude"), F.col("longitude"))

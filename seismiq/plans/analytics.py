@@ -44,13 +44,18 @@ def magnitude_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return stats.magnitude_percentiles_approx(_stored(spark, tables_dir))
 
 
-def range_scan(spark: SparkSession, tables_dir: str, t_from=None, t_to=None, m_lo=2.0, m_hi=4.0,
-               lon_lo=-125.0, lon_hi=-114.0, lat_lo=32.0, lat_hi=42.0) -> DataFrame:
-    """Events by time, magnitude and position bounds; by default M2-4 in a box."""
+def range_scan(spark: SparkSession, tables_dir: str, t_from=None, t_to=None, m_lo=None, m_hi=None,
+               lon_lo=None, lon_hi=None, lat_lo=None, lat_hi=None) -> DataFrame:
+    """Events within the given bounds of time, magnitude and position; a bound left out does not filter."""
     return stats.range_scan(_stored(spark, tables_dir), t_from, t_to, m_lo, m_hi,
                             lon_lo, lon_hi, lat_lo, lat_hi)
 
 
+def minor_events_in_california(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of magnitude 2 to 4 in the box around California."""
+    return range_scan(spark, tables_dir, m_lo=2.0, m_hi=4.0, lon_lo=-125.0, lon_hi=-114.0, lat_lo=32.0, lat_hi=42.0)
+
+
 def dashboard_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seismiq.operators.sessions import dashboard_visits
     return dashboard_visits(read_table(spark, tables_dir, "view_requests"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismiq.schema import ENVELOPE_SCHEMA
+from seismiq.sources.tables import path_exists
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
@@ -23,17 +24,20 @@ def write_messages(messages: DataFrame, target: str, fmt: str = "parquet", topic
     fmt "kafka": one record per row to ``topic`` (``options`` carry
     ``kafka.bootstrap.servers`` and producer settings).  Otherwise the rows
     are appended to the envelope folder ``target`` with the columns a topic
-    source would deliver; partition and offset number the rows within the
-    write, and the broker time is the write time.
+    source would deliver; offsets continue from the folder's greatest one,
+    so every message of every write has its own, and the broker time is the
+    write time.
     """
     if fmt == "kafka":
         (messages.select("key", "value").write.format("kafka")
          .option("topic", topic).options(**(options or {})).save())
         return
+    spark = messages.sparkSession
+    last = spark.read.schema(ENVELOPE_SCHEMA).parquet(target).agg(F.max("offset")).first()[0] if path_exists(spark, target) else None
     env = messages.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + (0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     env.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(target)
