@@ -140,8 +140,10 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """(host, branches): the branches of each host's merged tree whose importance is below LEAST_IMPORTANCE.
 
     With m distinct pages of the host, a text found on n of them has importance
-    1 - log_m(n); a branch's content has the mean over its texts.  A node's
-    presentation has the entropy, to base m, of its arrangements.  Copies of a
+    1 - log_m(n); a node's content has the mean over its texts, and a branch's
+    content that of its most important node, so a branch goes only if all in it
+    is alike.  A node's presentation has the entropy, to base m, of its
+    arrangements.  Copies of a
     page count once, and hosts with few distinct pages have no such branches.
     """
     size = (pages.groupBy("host").agg(F.countDistinct(F.xxhash64("html")).alias("pages"))
@@ -155,8 +157,9 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
         "host", "path", F.least(F.lit(1.0), (F.log("total") - F.col("repeated") / F.col("total")) / F.col("base")).alias("presentation"))
     depth = F.size(F.split("path", "/"))
     around = F.transform(F.sequence(F.lit(2), depth), lambda k: F.array_join(F.slice(F.split("path", "/"), 1, k), "/"))
-    content = (nodes.filter("is_text").select("host", F.explode(around).alias("path"), "total", (F.col("repeated") / F.col("base")).alias("known"))
-               .groupBy("host", "path").agg((1 - F.sum("known") / F.sum("total")).alias("content")))
+    own = 1 - F.col("repeated") / F.col("base") / F.col("total")
+    content = (nodes.filter("is_text").select("host", F.explode(around).alias("path"), own.alias("content"))
+               .groupBy("host", "path").agg(F.max("content").alias("content")))
     importance = CONTENT_SHARE * F.col("content") + (1 - CONTENT_SHARE) * F.coalesce("presentation", F.lit(0.0))
     return (content.join(style, ["host", "path"], "left").filter(importance < LEAST_IMPORTANCE)
             .groupBy("host").agg(F.collect_list("path").alias("branches")))
