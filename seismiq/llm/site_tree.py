@@ -151,7 +151,8 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     counts = (page_features(pages).groupBy("host", "path", "is_text", "feature").agg(F.countDistinct("page").alias("n"))
               .join(size, "host"))
     n = F.col("n")
-    nodes = counts.groupBy("host", "path", "is_text", "base").agg(F.sum("n").alias("total"), F.sum(n * F.log(n)).alias("repeated"))
+    # Both kinds of node come from one pass over the pages.
+    nodes = counts.groupBy("host", "path", "is_text", "base").agg(F.sum("n").alias("total"), F.sum(n * F.log(n)).alias("repeated")).checkpoint()
     # The entropy of shares n / total is log(total) - sum(n log n) / total.
     style = nodes.filter("not is_text").select(
         "host", "path", F.least(F.lit(1.0), (F.log("total") - F.col("repeated") / F.col("total")) / F.col("base")).alias("presentation"))
