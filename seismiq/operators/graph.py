@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismiq.functions import classify
+from seismiq.session import work_root
 
 
 def _listed_ids(col: str = "ids"):
@@ -28,6 +29,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     Labels are checkpointed each round to keep the plan short.  Rounds run
     until no label changes; max_rounds only guards against a bug.
     """
+    work_root(edges.sparkSession)  # where checkpoints go
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     nodes = both.select(F.col("src").alias("node")).unionByName(edges.select(F.col("src").alias("node"))) \

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seismiq.functions import classify
 from seismiq.operators import messages
+from seismiq.session import work_root
 
 FEATURES = ["magnitude", "depth", "sig", "felt"]
 
@@ -54,6 +55,7 @@ def predict(model, labels, rows: DataFrame) -> DataFrame:
 
 def alert_level_model(envelopes: DataFrame, stored: DataFrame, seed: int = 7) -> DataFrame:
     """Predicted alert levels for events without one (stored or seen on the topic)."""
+    work_root(envelopes.sparkSession)  # where checkpoints go
     feats = early_features(envelopes)
     own = {c: F.coalesce(classify.number_or_null(F.col(c).cast("double")), F.lit(0.0)).alias(f"stored_{c}") for c in FEATURES}
     stored_alert = stored.select("id", F.col("alert").alias("stored_alert"), *own.values())

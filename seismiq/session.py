@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +39,17 @@ def work_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, cut lineage and job outputs live below it, so that
     they survive the loss of any executor.  It is read from the session:
-    ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    ``spark.checkpoint.dir`` or the context's checkpoint directory.  Where
+    neither is set, a local session gets a temporary folder of its own, and a
+    cluster's session is refused, since its executors share no such folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="seismiq-work-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
