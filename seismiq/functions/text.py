@@ -10,15 +10,15 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def one_decimal(value: Column | str) -> Column:
-    """A double rounded half-even on its exact binary value to one decimal.
+def fixed_decimals(value: Column | str, places: int) -> Column:
+    """A double rounded half-even on its exact binary value to so many decimals.
 
     format_number rounds the exact binary value, as Python's format does, so
-    0.25 gives '0.2', 4.35 gives '4.3' and 0.15 gives '0.1'.  Thousands
+    with one place 0.25 gives '0.2', 4.35 gives '4.3' and 0.15 gives '0.1'.  Thousands
     separators are not used; null and NaN give null; the sign of -0.0 is kept.
     """
     v = _col(value)
-    text = F.call_function("format_number", v, F.lit("0.0"))
+    text = F.call_function("format_number", v, F.lit("0." + "0" * places))
     # -0.0 equals 0.0 in comparisons; its text keeps the sign.
     negative_zero = (v == 0) & v.cast("string").startswith("-")
     signed = F.when((F.substring(text, 1, 1) != "-") & ((v < 0) | negative_zero),
@@ -26,6 +26,10 @@ def one_decimal(value: Column | str) -> Column:
     return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string")).otherwise(signed)
 
 
+def one_decimal(value: Column | str) -> Column:
+    return fixed_decimals(value, 1)
+
+
 def with_unit(text: Column, unit: str) -> Column:
     return F.when(text.isNotNull(), F.concat(text, F.lit(unit)))
 

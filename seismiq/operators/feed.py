@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismiq.functions import codec
+from seismiq.functions.classify import MS_PER_DAY, MS_PER_HOUR
 from seismiq.operators.ranking import last_value_before
 from seismiq.schema import EVENT_COLUMNS, EVENT_FIELDS, Field
 
@@ -217,7 +218,11 @@ def nonempty_polls(classified: DataFrame) -> DataFrame:
 
 def with_cursor(flat: DataFrame, classified: DataFrame) -> DataFrame:
     """Accepted features with their poll's cursor and whether the cursor keeps them."""
-    cursors = poll_cursors(nonempty_polls(classified))
+    return after_cursor(flat, poll_cursors(nonempty_polls(classified)))
+
+
+def after_cursor(flat: DataFrame, cursors: DataFrame) -> DataFrame:
+    """flat with cursor_ms and kept: whether the event time is known and not before the cursor, or there is no cursor."""
     kept = F.col("cursor_ms").isNull() | (F.col("timestamp").isNotNull() & (F.col("timestamp") >= F.col("cursor_ms")))
     return flat.join(cursors, list(POLL_KEY), "left").withColumn("kept", kept)
 
@@ -274,6 +279,26 @@ def feed_health(feeds: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("max_gap_ms").cast("long").alias("max_gap_ms"))
 
 
+def backfill_spans(feeds: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Spans of event time that no successful poll of a feed covered, to be fetched again after an outage.
+
+    A successful poll (a features array came back, even an empty one) covers
+    its feed's look-back window up to the fetch.  Every poll is matched with
+    the latest successful one before it; a span lies between two successful
+    polls that are further apart than the window.
+    """
+    polls = (parse_polls(snapshots).select("feed", "poll_seq", "fetched_at_ms", F.col("features").isNotNull().alias("_ok"))
+             .dropDuplicates(list(POLL_KEY)).withColumn("_end", F.when(F.col("_ok"), F.col("fetched_at_ms"))))
+    since = last_value_before(polls, ["feed"], ["fetched_at_ms", "poll_seq"], "_end", "from_ms", MS_PER_DAY)
+    between = (since.filter(F.col("from_ms").isNotNull()).groupBy("feed", "from_ms")
+               .agg(F.min(F.when(F.col("_end") > F.col("from_ms"), F.col("_end"))).alias("_next"),
+                    F.count_if(~F.col("_ok")).alias("failed_polls")))
+    to = F.col("_next") - F.col("window_hours").cast("long") * MS_PER_HOUR
+    return (between.join(feeds.select("feed", "window_hours"), "feed").withColumn("to_ms", to)
+            .filter(F.col("to_ms") > F.col("from_ms"))
+            .select("feed", "from_ms", "to_ms", (F.col("to_ms") - F.col("from_ms")).alias("length_ms"), "failed_polls"))
+
+
 def snapshot_event_versions(snapshots: DataFrame) -> DataFrame:
     """Per feed and id: polls holding it, revisions served, magnitude at its last poll."""
     flat = flatten_features(snapshots).filter(F.col("id") != "")
@@ -304,8 +329,8 @@ def feed_publication_lag(snapshots: DataFrame, late_ms: int = 3_600_000) -> Data
 
 # ---------------------------------------------------------------- messages
 
-def to_messages(flat: DataFrame) -> DataFrame:
-    """Keyed JSON messages: key = id bytes (null for ''), value = the 28 fields as JSON."""
+def to_messages(flat: DataFrame, *keep: str) -> DataFrame:
+    """Keyed JSON messages: key = id bytes (null for ''), value = the 28 fields as JSON; keep names further columns."""
     return flat.select("feed", "poll_seq", "position",
                        codec.key_bytes("id").alias("key"),
-                       codec.encode_event(EVENT_COLUMNS).alias("value"))
+                       codec.encode_event(EVENT_COLUMNS).alias("value"), *keep)

@@ -10,7 +10,7 @@ up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismiq.functions import classify, codec
@@ -258,3 +258,24 @@ def store_latency(stored: DataFrame, envelopes: DataFrame) -> DataFrame:
             .select("id", "timestamp", "first_seen", "created_at",
                     since_quake("first_seen").alias("to_topic_s"),
                     since_quake("created_at").alias("to_store_s")))
+
+
+def event_history(envelopes: DataFrame) -> DataFrame:
+    """Every revision of an event that was ever the newest known one, with the time for which it was.
+
+    A revision counts from its first delivery, so an id that floods the topic
+    is reduced to one row per revision before the shuffle.  Of revisions that
+    arrive at one moment only the greatest counts, and one below an earlier
+    delivered revision never does.
+    """
+    fields = [c for c in EVENT_COLUMNS if c != "id"]
+    revisions = (decode(envelopes).withColumn("_rev", classify.revision_number("updated"))
+                 .filter((F.col("id") != "") & F.col("_rev").isNotNull())
+                 .groupBy("id", "_rev")
+                 .agg(F.min_by(F.struct("kafka_timestamp", *fields), F.struct("kafka_timestamp", "partition", "offset")).alias("_r")))
+    by_time = Window.partitionBy("id").orderBy(F.col("_r.kafka_timestamp"), F.col("_rev").desc())
+    known = (revisions.withColumn("_best", F.max("_rev").over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+             .filter(F.col("_best").isNull() | (F.col("_rev") > F.col("_best"))))
+    in_order = Window.partitionBy("id").orderBy("_rev")
+    return known.select("id", F.row_number().over(in_order).alias("version"), F.col("_r.kafka_timestamp").alias("valid_from"),
+                        F.lead("_r.kafka_timestamp").over(in_order).alias("valid_to"), *[F.col("_r")[c].alias(c) for c in fields])

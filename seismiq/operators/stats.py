@@ -7,6 +7,8 @@ hour), so its cost grows with the table but no task holds a raw group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,6 +180,43 @@ def gutenberg_richter_b_value(stored: DataFrame, bin_width: float = 0.1, min_eve
                       (b / F.sqrt(F.col("events"))).alias("b_stderr"))
 
 
+def network_completeness_by_day(stored: DataFrame) -> DataFrame:
+    """Per UTC day and network: completeness magnitude and b-value, to watch station coverage change.
+
+    Magnitudes fall in bins of 0.1; the fullest bin (the lower one on ties) is
+    the completeness magnitude.  b follows from the mean bin centre of the
+    events from there on, and is null when they all share that bin.  Times
+    outside the years 1 to 9999 are left out, as null ones are.
+    """
+    finite = classify.is_number("magnitude") & (F.abs("magnitude") < float("inf"))
+    day = F.when(classify.event_datetime("timestamp").isNotNull(), classify.utc_day("timestamp"))
+    per_bin = (stored.filter(finite).select(day.alias("day"), "net", F.floor(F.col("magnitude") * 10 + 0.5).alias("bin"))
+               .filter(F.col("day").isNotNull())
+               .groupBy("day", "net", "bin").agg(F.count(F.lit(1)).alias("n")))
+    fullest = F.max(F.struct("n", (-F.col("bin")).alias("low"))).over(Window.partitionBy("day", "net"))
+    marked = per_bin.withColumn("mc", -fullest["low"])
+    above = F.col("bin") >= F.col("mc")
+    mean = F.sum(F.when(above, F.col("bin").cast("double") * F.col("n"))) / F.sum(F.when(above, F.col("n"))) / 10
+    figures = marked.groupBy("day", "net", "mc").agg(
+        F.sum("n").alias("events"), F.sum(F.when(above, F.col("n"))).alias("events_above"),
+        mean.alias("mean"), F.max("bin").alias("top"))
+    b = F.when(F.col("top") > F.col("mc"), math.log10(math.e) / (F.col("mean") - (F.col("mc") / 10 - 0.05)))
+    return figures.select("day", "net", "events", (F.col("mc") / 10).alias("completeness"), "events_above", b.alias("b_value"))
+
+
+def region_activity(stored: DataFrame) -> DataFrame:
+    """Events, largest magnitude, felt reports and latest event per region.
+
+    The region is what follows the last comma of the place text (all of it
+    without a comma), in lower case with single spaces; '' if there is none.
+    """
+    named = F.trim(F.regexp_replace(F.substring_index("place", ",", -1), r"[\s\p{Z}]+", " "))
+    return (stored.groupBy(F.coalesce(F.lower(named), F.lit("")).alias("region"))
+            .agg(F.count(F.lit(1)).alias("events"), F.max(classify.number_or_null("magnitude")).alias("max_magnitude"),
+                 F.sum(F.coalesce(F.col("felt"), F.lit(0)).cast("long")).alias("felt_reports"),
+                 F.max("timestamp").alias("last_event_ms")))
+
+
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = EARTH_RADIUS_KM * 3.141592653589793 / 180
 

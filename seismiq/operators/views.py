@@ -101,6 +101,25 @@ def summary_stats(slice_df: DataFrame) -> DataFrame:
                         F.max(m).alias("max_magnitude"))
 
 
+def headline_cards(stored: DataFrame, as_of=None, look_backs: tuple[int, ...] = TIME_RANGES) -> DataFrame:
+    """Per look-back in hours the number of events, their mean and their greatest magnitude as display text.
+
+    All look-backs come from one pass over the table, without a row cap.  as_of
+    defaults to the latest insert time; an empty window shows '0' and nulls.
+    """
+    end = stored.agg(F.max("created_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    m = classify.number_or_null("magnitude")
+    figures = []
+    for hours in look_backs:
+        inside = F.col("created_at") >= end - F.make_dt_interval(hours=F.lit(hours))
+        figures += [F.count_if(inside).alias(f"n{hours}"), F.avg(F.when(inside, m)).alias(f"mean{hours}"),
+                    F.max(F.when(inside, m)).alias(f"max{hours}")]
+    cards = [F.struct(F.lit(h).alias("hours"), F.col(f"n{h}").cast("string").alias("total_text"),
+                      text.fixed_decimals(f"mean{h}", 2).alias("average_text"),
+                      text.fixed_decimals(f"max{h}", 2).alias("maximum_text")) for h in look_backs]
+    return stored.agg(*figures).select(F.inline(F.array(*cards)))
+
+
 def histogram(slice_df: DataFrame, column: str, bins: int = BINS) -> DataFrame:
     """Counts in equal-width bins over the non-null, non-NaN [lo, hi] of a column.
 

@@ -79,3 +79,13 @@ def gutenberg_richter_b_value(spark: SparkSession, tables_dir: str) -> DataFrame
 def aftershock_sequences(spark: SparkSession, tables_dir: str, min_magnitude: float = 5.0) -> DataFrame:
     """Per large event: the smaller events inside its space-time window."""
     return stats.aftershock_sequences(_stored(spark, tables_dir), min_magnitude)
+
+
+def network_completeness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and network: completeness magnitude and b-value."""
+    return stats.network_completeness_by_day(_stored(spark, tables_dir))
+
+
+def region_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, largest magnitude, felt reports and latest event per region."""
+    return stats.region_activity(_stored(spark, tables_dir))

@@ -69,3 +69,8 @@ def dashboard_views(spark: SparkSession, tables_dir: str, hours=views.DEFAULT_HO
 def request_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.request_views(spark, read_table(spark, tables_dir, "view_requests"),
                                _stored(spark, tables_dir))
+
+
+def headline_cards(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The headline figures as display text, for every look-back on offer."""
+    return views.headline_cards(read_table(spark, tables_dir, "stored_quakes"), as_of)
