@@ -60,11 +60,15 @@ def _pairs(strings: DataFrame) -> DataFrame:
 def labelled_strings(docs: DataFrame, sample_rows: int = 2000) -> tuple[DataFrame, DataFrame]:
     """Random strings and ordinary identifiers to learn from.
 
-    Both come from the sample_rows texts that are first by hash: digests of the
-    texts, in the alphabets in which keys are written, and the texts' own words
-    of eight characters or more, those with a secret's form aside.
+    Both come from the sample_rows different texts that are first by hash:
+    digests of the texts, in the alphabets in which keys are written, and the
+    texts' own words of eight characters or more, those with a secret's form
+    aside.  The hashes are chosen alone, so only the chosen texts are moved, and
+    a text with many copies counts once.
     """
-    sample = docs.select("text").filter(F.col("text").isNotNull()).orderBy(F.xxhash64("text"), "text").limit(sample_rows)
+    hashed = docs.select("text", F.xxhash64("text").alias("hash")).filter(F.col("text").isNotNull())
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    sample = hashed.filter(F.col("hash") <= F.lit(last).cast("long")).groupBy("hash").agg(F.min("text").alias("text"))
     digest = F.sha2("text", 256)
     base64 = F.base64(F.unhex(digest))
     random = sample.select(F.explode(F.array(digest, F.upper(digest), base64, base64, F.translate(base64, "+/", "-_"))).alias("value"))
