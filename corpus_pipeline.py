@@ -19,8 +19,7 @@ from seismiq.session import run_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on their labels, does not reject."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
-    network = byte_cnn.fit_quality(docs.filter(~in_fold(4)).join(labels, "doc_id"))
+    network = byte_cnn.fit_quality(docs.filter(~in_fold(4)), table(spark, sf_dir, "labels"))
     return byte_cnn.score_quality(docs, network).filter(F.col("score") >= GOOD).select(*docs.columns)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismiq.llm.text_batches import map_texts, utf8_bytes
@@ -119,21 +119,26 @@ class ByteNetwork:
                 self.weights[k] = (self.weights[k] - change).astype(np.float32)
 
 
-def fit_quality(labelled: DataFrame, rows_per_label: int = 2000, most_bytes: int = 20_000) -> ByteNetwork | None:
-    """A network fitted on the columns text and quality (0 or 1); None unless both labels occur.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, most_bytes: int = 20_000) -> ByteNetwork | None:
+    """A network fitted on the texts of docs by their quality (0 or 1) in labels, joined by doc_id; None unless both labels occur.
 
-    The fit uses a bounded sample: per label the rows_per_label texts that come
-    first by hash, of those with at most most_bytes bytes.
+    The fit uses a bounded sample: per label the rows_per_label different texts
+    that come first by hash, of those with at most most_bytes bytes.  Hashes
+    alone are joined and ordered; only the chosen texts are moved.
     """
-    rank = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("text"), "text"))
-    rows = (labelled.filter(F.col("quality").isin(0, 1) & (F.octet_length("text") <= most_bytes)).select("text", "quality", rank.alias("rank"))
-            .filter(F.col("rank") <= rows_per_label).select("text", "quality").collect())
-    rows.sort(key=lambda r: (r["text"], r["quality"]))
-    label = np.array([r["quality"] for r in rows])
-    if len(set(label.tolist())) < 2:
+    hashed = docs.filter(F.octet_length("text") <= most_bytes).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    marked = (hashed.select("doc_id", "hash").join(labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
+              .select("hash", "quality").distinct())
+    # Ordering the other label last, not filtering it first, lets both halves read one shuffle.
+    first = [marked.orderBy(F.col("quality") != label, "hash").limit(rows_per_label).filter(F.col("quality") == label) for label in (0, 1)]
+    chosen = first[0].union(first[1]).collect()
+    if len({r["quality"] for r in chosen}) < 2:
         return None
+    picked = docs.sparkSession.createDataFrame([(h,) for h in sorted({r["hash"] for r in chosen})], "hash long")
+    texts = dict(hashed.join(F.broadcast(picked), "hash").groupBy("hash").agg(F.min("text")).collect())
+    rows = sorted((texts[r["hash"]], r["quality"]) for r in chosen)
     network = ByteNetwork()
-    network.fit([r["text"] for r in rows], label)
+    network.fit([text for text, _ in rows], np.array([quality for _, quality in rows]))
     return network
 
 

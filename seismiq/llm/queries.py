@@ -59,8 +59,8 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of good quality, learned from the labels outside the held-out fold."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", in_fold(4).alias("held_out"))
-    labelled = docs.filter(~F.col("held_out")).join(table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = byte_cnn.score_quality(docs, byte_cnn.fit_quality(labelled), keep=["doc_id", "held_out"])
+    network = byte_cnn.fit_quality(docs.filter(~F.col("held_out")), table(spark, sf_dir, "labels"))
+    scored = byte_cnn.score_quality(docs, network, keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 

@@ -58,7 +58,18 @@ def test_quality_is_learned(spark, tables, odd_docs):
     found = queries.quality_scores(spark, tables).filter("held_out").join(queries.table(spark, tables, "labels"), "doc_id").collect()
     assert sum(r.predicted == r.quality for r in found) >= 0.93 * len(found) > 0
     assert all(0 <= r.score <= 1 for r in byte_cnn.score_quality(odd_docs, byte_cnn.ByteNetwork()).collect())
-    assert byte_cnn.fit_quality(odd_docs.selectExpr("text", "1 AS quality")) is None
+    assert byte_cnn.fit_quality(odd_docs, odd_docs.selectExpr("doc_id", "1 AS quality")) is None
+
+
+def test_copies_do_not_change_the_quality_network(spark):
+    docs = spark.createDataFrame([(i, f"{'good prose' if i % 2 else 'BUY NOW !!!'} {i}") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    copies = spark.range(100, 300).selectExpr("id AS doc_id", "'good prose 1' AS text")
+    once = byte_cnn.fit_quality(docs, labels, rows_per_label=10)
+    more = byte_cnn.fit_quality(docs.union(copies), labels.union(copies.selectExpr("doc_id", "1L")), rows_per_label=10)
+    assert all((once.weights[k] == more.weights[k]).all() for k in once.weights)
+    good, bad = once.probability(pa.array(["good prose 77", "BUY NOW !!! 77"]))
+    assert good > 0.5 > bad
 
 
 def test_context_tree_is_a_probability(spark):
