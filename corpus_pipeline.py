@@ -43,9 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, and whether decoding them gives the text back."""
     vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary, decode=True)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode_ids(encoded, vocabulary).select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

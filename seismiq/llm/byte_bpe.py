@@ -28,6 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MEMO_SIZE = 400_000
 # The queue's cost per rank in use is shared by all texts of a piece, so pieces are larger here.
 PIECE_BYTES = 16 << 20
+DECODED_IDS = 1 << 18  # ids decoded at a time
 NONE = -1
 
 
@@ -172,18 +173,39 @@ def _encoder(vocabulary: tuple[bytes, ...]) -> BytePairEncoder:
     return BytePairEncoder(list(vocabulary))
 
 
-def encode_texts(docs: DataFrame, vocabulary: list[bytes], keep: list[str] | None = None) -> DataFrame:
+@lru_cache(maxsize=2)
+def _letters(vocabulary: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens, one after another, and where each token's begin."""
+    return np.frombuffer(b"".join(vocabulary), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in vocabulary])])
+
+
+def _bytes_of(ids: pa.Array, vocabulary: tuple[bytes, ...]) -> pa.Array:
+    """Per list of ids the bytes that it stands for."""
+    letters, starts = _letters(vocabulary)
+    ids = pc.fill_null(ids, [])
+    places, ends = gather(starts, ids.flatten().to_numpy())
+    cuts = ends[np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)), dtype=np.int64)])]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(letters[places])])
+
+
+def encode_texts(docs: DataFrame, vocabulary: list[bytes], keep: list[str] | None = None, decode: bool = False) -> DataFrame:
     """docs with ``ids``, the token ids of the whole text; null and empty texts have none.
 
     Special tokens get no special treatment: their strings are ordinary text.
+    With decode there is also ``decoded``, as from ``decode_ids``, in the same
+    pass, so that a task needs one Python worker and not two.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(texts: pa.Array) -> dict[str, object]:
         ids, starts = _encoder(shared.value).encode(texts.to_pylist())
-        return {"ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))}
+        found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+        if not decode:
+            return {"ids": found}
+        parts = text_pieces([pa.record_batch([found], ["ids"])], "ids", DECODED_IDS)
+        return {"ids": found, "decoded": pa.concat_arrays([_bytes_of(part.column("ids"), shared.value) for part in parts])}
 
-    return map_texts(docs, encode, "ids array<int>", keep, max_bytes=PIECE_BYTES)
+    return map_texts(docs, encode, "ids array<int>" + ", decoded binary" * decode, keep, max_bytes=PIECE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
@@ -192,14 +214,8 @@ def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
 
     def decode(batches):
-        letters = np.frombuffer(b"".join(shared.value), np.uint8)
-        starts = np.concatenate([[0], np.cumsum([len(t) for t in shared.value])])
-        for piece in text_pieces(batches, "ids", PIECE_BYTES // 8):
-            ids = pc.fill_null(piece.column("ids"), [])
-            places, ends = gather(starts, ids.flatten().to_numpy())
-            cuts = ends[np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids)), dtype=np.int64)])]
-            decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(letters[places])])
+        for piece in text_pieces(batches, "ids", DECODED_IDS):
             names = [c for c in piece.schema.names if c != "decoded"]
-            yield pa.RecordBatch.from_arrays([piece.column(c) for c in names] + [decoded], names=[*names, "decoded"])
+            yield pa.RecordBatch.from_arrays([piece.column(c) for c in names] + [_bytes_of(piece.column("ids"), shared.value)], names=[*names, "decoded"])
 
     return encoded.mapInArrow(decode, schema)

@@ -42,8 +42,8 @@ def token_ids(spark: SparkSession, sf_dir: str, rank_file: str | None = None) ->
     """
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = byte_bpe.read_vocabulary(path)
-    encoded = byte_bpe.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary, keep=["doc_id"])
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    encoded = byte_bpe.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary, keep=["doc_id"], decode=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

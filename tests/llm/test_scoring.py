@@ -101,3 +101,5 @@ def test_token_ids_are_those_of_the_library(spark, odd_docs):
     assert all(ids[a:b].tolist() == library.encode_ordinary(t) for t, a, b in zip(texts, starts, starts[1:]))
     rows = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, vocabulary), vocabulary).collect()
     assert len(rows) == len(ODD) and all(bytes(r.decoded) == (r.text or "").encode() for r in rows)
+    at_once = byte_bpe.encode_texts(odd_docs, vocabulary, decode=True).collect()
+    assert [(r.ids, r.decoded) for r in at_once] == [(r.ids, r.decoded) for r in rows]
