@@ -4,26 +4,31 @@ A byte is coded as eight binary decisions.  For every decision, each context of
 0 to ``DEPTH`` preceding bytes holds a Krichevsky-Trofimov estimate, and the
 weighting mixes the estimates of all depths: a context's weight against its
 longer ones is its own estimate's share of the probability that both give to
-the training text.  Counting and weighting are grouped aggregates over the
-whole corpus; the finished tree is folded into tables of fixed size.
+the training text.  A context never seen in training has no say.
+
+The tree holds every context of the corpus.  Contexts that end in the same two
+bytes lie in one task, which works out all their longer ones; what is above
+them, contexts of one byte and none, has at most 256 * 256 nodes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismiq.llm.text_batches import utf8_bytes, text_pieces
 from seismiq.session import run_folder
 
 DEPTH = 4
-#: Cells of a depth's table (a prime).  Contexts that meet in a cell share their counts; more cells keep more apart.
-CELLS = 2_097_143
-MEMO = 1 << 20
+PIECE_BYTES = 1 << 20
+PIECE_GRAMS = 1 << 18
+PLACES = 1 << 20
 _UPPER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -44,117 +49,145 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out[at - DEPTH], starts
 
 
-def _log_gamma(x: Column) -> Column:
+def count_grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the column text in ascending order, and how often each occurs in the rows marked training."""
+    found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for training in (True, False):
+        for piece in text_pieces([rows.filter(pc.equal(rows.column("training"), training))], "text", PIECE_BYTES):
+            gram, n = np.unique(grams(piece.column("text"))[0], return_counts=True)
+            found.append(gram)
+            counts.append(n * training)
+    gram, back = np.unique(np.concatenate(found), return_inverse=True)
+    return gram, np.bincount(back, np.concatenate(counts), len(gram)).astype(np.int64)
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series for ln Gamma, moved up by four to be exact to 1e-9 from 0.5 on."""
     y = x + 4
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _estimate(zeros: Column, ones: Column) -> Column:
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over all rows' whole texts, counted per piece before the shuffle."""
-    def run(batches):
-        for piece in text_pieces(batches, "text"):
-            found, n = np.unique(grams(piece.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], names=["gram", "n"])
-
-    return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def weigh_tree(counts: DataFrame) -> list[DataFrame]:
-    """Per depth (context, node, zeros, ones, stay), deepest first, from ``count_grams``.
+def weigh(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None, depths: Iterable[int]):
+    """The levels of the tree at depths, deepest first, and the sums (key, zeros, ones, longer) for the next shorter one.
 
-    node names the decision (the byte's bits so far behind a 1); stay is the
-    weight of the context's own estimate against those of its longer contexts.
+    A key is a context and behind it, as its last byte, the decision (the next
+    byte's bits so far behind a 1).  A level has per key the probability of a
+    1, the weight of this estimate against those of longer contexts, whether
+    training has the key, and the place of its shorter context's key.
     """
-    bits = F.explode(F.array(*[F.struct((F.shiftright("byte", 8 - j) + (1 << j)).alias("node"),
-                                        F.shiftright("byte", 7 - j).bitwiseAND(F.lit(1)).alias("bit")) for j in range(8)]))
-    level = (counts.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
-             .select("context", "n", bits.alias("b"))
-             .groupBy("context", "b.node").agg(F.sum(F.when(F.col("b.bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-                                               F.sum(F.when(F.col("b.bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-             .withColumn("longer", F.lit(None).cast("double")))
     levels = []
-    for depth in range(DEPTH, -1, -1):
-        own = _estimate(F.col("zeros"), F.col("ones"))
-        # 1 / (1 + longer / own), in logarithms.
-        gap = F.greatest(F.lit(-700.0), F.least(F.lit(700.0), F.col("longer") - F.col("own")))
-        stay = F.coalesce(1 / (1 + F.exp(gap)), F.lit(1.0))
-        weighed = level.withColumn("own", own).withColumn("stay", stay)
-        levels.append(weighed.select("context", "node", "zeros", "ones", "stay"))
-        both = F.coalesce(F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer")))) - math.log(2), F.col("own"))
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1))
-        level = (weighed.select(shorter.alias("context"), "node", "zeros", "ones", both.alias("both"))
-                 .groupBy("context", "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("both").alias("longer")))
-    return levels
-
-
-class ContextTree:
-    """The finished model: per depth a table of the probability of a 1 and of the weight to stay."""
-
-    def __init__(self):
-        self.one = [np.zeros(min(256 ** (d + 1), CELLS), np.float32) for d in range(DEPTH + 1)]
-        self.stay = [np.zeros(len(t), np.float32) for t in self.one]
-
-    def log10_of(self, gram: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each gram's last byte after the bytes before it."""
-        context, byte = gram >> 8, gram & 255
-        total = np.zeros(len(gram))
-        for j in range(8):
-            node, bit = 1 << j | byte >> 8 - j, byte >> 7 - j & 1
-            one = np.zeros(len(gram))
-            for d in range(DEPTH, -1, -1):
-                cell = ((context & (1 << 8 * d) - 1) << 8 | node) % len(self.one[d])
-                own, stay = self.one[d][cell], self.stay[d][cell]
-                # A context never seen has no say (its probability is 0 here).
-                one = np.where(own == 0, one, np.where(one == 0, own, stay * own + (1 - stay) * one))
-            one = np.where(one == 0, 0.5, one)
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
+    for depth in depths:
+        own = both = _estimate(zeros, ones)
+        stay = np.ones(len(key))
+        if longer is not None:
+            stay = 1 / (1 + np.exp(np.clip(longer - own, -700, 700)))
+            both = np.logaddexp(own, longer) - math.log(2)
+        key, up = np.unique(key & (1 << 8 * depth) - 1, return_inverse=True)
+        levels.append(((ones + 0.5) / (zeros + ones + 1), stay, zeros + ones > 0, up))
+        # What training lacks adds 0 to each sum.
+        zeros, ones, longer = (np.bincount(up, x, len(key)) for x in (zeros, ones, both))
+    return levels, (key, zeros, ones, longer)
+
+
+def mix(levels: list, last: np.ndarray, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the shortest of levels to the deepest: per key the probability of a 1 if no longer context is known, else
+    the part of it that is settled and the weight left for longer contexts.  The arguments are those of the level above."""
+    for one, stay, seen, up in reversed(levels):
+        last, mixed, left = last[up], mixed[up], left[up]
+        last, mixed, left = (np.where(seen, mixed + left * one, last), np.where(seen, mixed + left * stay * one, last),
+                             np.where(seen, left * (1 - stay), 0.0))
+    return last, mixed, left
+
+
+def _decisions(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+    """For each of a byte's eight bits: the bit, each gram's place among the deepest keys, and what ``weigh`` gives for contexts of two bytes or more."""
+    for j in range(8):
+        byte = gram & 255
+        bit = byte >> 7 - j & 1
+        key, back = np.unique(gram - byte | 1 << j | byte >> 8 - j, return_inverse=True)
+        zeros, ones = np.bincount(back, n * (1 - bit), len(key)), np.bincount(back, n * bit, len(key))
+        yield bit, back, *weigh(key, zeros, ones, None, range(DEPTH, 1, -1))
+
+
+def _whole_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(gram, n) in pieces that each hold all rows of their endings, from batches in the order of ending."""
+    held, least = [], PIECE_GRAMS
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= least:
+            rows = pa.Table.from_batches(held)
+            ending = rows.column("ending").to_numpy()
+            cut = int(np.searchsorted(ending, ending[-1]))
+            if cut:
+                yield rows.column("gram")[:cut].to_numpy(), rows.column("n")[:cut].to_numpy()
+            held = rows.slice(cut).to_batches()
+            least = max(PIECE_GRAMS, 2 * (len(rows) - cut))
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield rows.column("gram").to_numpy(), rows.column("n").to_numpy()
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """(gram, value) for every row of counts: log10 of the probability of the gram's last byte after the bytes before it.
+
+    counts has each gram once, with n, its occurrences in the training text; n
+    is 0 for grams that are only asked for.
+    """
+    spark = counts.sparkSession
+    folder = run_folder(spark, "context-tree")
+    counts.select("gram", "n").write.parquet(folder)
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    placed = spark.read.parquet(folder).withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+
+    def sums(batches):
+        for gram, n in _whole_endings(batches):
+            for _, _, _, above in _decisions(gram, n):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in above], names=["key", "zeros", "ones", "longer"])
+
+    top = (placed.mapInArrow(sums, "key long, zeros double, ones double, longer double")
+           .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow())
+    key, *known = (top.column(c).to_numpy() for c in ("key", "zeros", "ones", "longer"))
+    levels, _ = weigh(key, *known, (1, 0))
+    above = np.zeros((3, 1 << 16))
+    above[:, key] = mix(levels, np.full(1, 0.5), np.zeros(1), np.ones(1))
+    above = spark.sparkContext.broadcast(above)
+
+    def values(batches):
+        for gram, n in _whole_endings(batches):
+            total = np.zeros(len(gram))
+            for bit, back, levels, (key, *_) in _decisions(gram, n):
+                one = mix(levels, *above.value[:, key])[0][back]
+                total += np.log10(np.where(bit == 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total.astype(np.float32))], names=["gram", "value"])
+
+    return placed.mapInArrow(values, "gram long, value float")
+
+
+class GramTable:
+    """The values of some grams, to score texts that hold no others."""
+
+    def __init__(self, gram: np.ndarray, value: np.ndarray):
+        order = np.argsort(gram)
+        self.gram, self.value = gram[order], value[order]
+        self.at = np.zeros(PLACES, np.int32)
+        self.at[self._place(self.gram)] = np.arange(len(gram))
+
+    @staticmethod
+    def _place(gram: np.ndarray) -> np.ndarray:
+        return (gram ^ gram >> 19) & PLACES - 1
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """log10 of each whole text's probability; 0 for null and empty texts.  Values of common grams are kept."""
-        if not hasattr(self, "memo_gram"):
-            self.memo_gram, self.memo_value = np.full(MEMO, -1, np.int64), np.zeros(MEMO)
+        """log10 of each whole text's probability; 0 for null and empty texts."""
         gram, starts = grams(texts)
-        place = (gram ^ gram >> 19) & MEMO - 1
-        value = self.memo_value[place]
-        missing = np.flatnonzero(self.memo_gram[place] != gram)
-        new, back = np.unique(gram[missing], return_inverse=True)
-        found = self.log10_of(new)
-        value[missing] = found[back]
-        # Two new grams may share a place; the later one of both arrays stays, so they agree.
-        self.memo_gram[(new ^ new >> 19) & MEMO - 1] = new
-        self.memo_value[(new ^ new >> 19) & MEMO - 1] = found
-        sums = np.concatenate([[0.0], np.cumsum(value)])
+        at = self.at[self._place(gram)]
+        # Grams may share a place; those that lost theirs are searched for.
+        lost = np.flatnonzero(self.gram[at] != gram)
+        at[lost] = np.searchsorted(self.gram, gram[lost])
+        sums = np.concatenate([[0.0], np.cumsum(self.value[at], dtype=np.float64)])
         return sums[starts[1:]] - sums[starts[:-1]]
-
-    def __getstate__(self):
-        return {"one": self.one, "stay": self.stay}
-
-
-def fit_context_tree(texts: DataFrame) -> ContextTree:
-    """A model of the column text of all rows.  What reaches the driver is at most CELLS rows a depth."""
-    spark = texts.sparkSession
-    folder = run_folder(spark, "context-tree")
-    count_grams(texts).write.parquet(folder)
-    model = ContextTree()
-    cells = None
-    for depth, level in zip(range(DEPTH, -1, -1), weigh_tree(spark.read.parquet(folder))):
-        n = F.col("zeros") + F.col("ones")
-        cell = F.shiftleft("context", 8).bitwiseOR(F.col("node").cast("long")) % len(model.one[depth])
-        part = level.groupBy(F.lit(depth).alias("depth"), cell.cast("int").alias("cell")).agg(
-            ((F.sum("ones") + 0.5) / (F.sum(n) + 1)).cast("float").alias("one"),
-            (F.sum(F.col("stay") * n) / F.sum(n)).cast("float").alias("stay"))
-        cells = part if cells is None else cells.unionByName(part)
-    found = cells.toArrow()
-    depth, cell, one, stay = (found.column(c).to_numpy() for c in ("depth", "cell", "one", "stay"))
-    for d in range(DEPTH + 1):
-        model.one[d][cell[depth == d]] = one[depth == d]
-        model.stay[d][cell[depth == d]] = stay[depth == d]
-    return model

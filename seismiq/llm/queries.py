@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import byte_bpe, byte_cnn, context_tree, decontaminate, language, line_rules, secrets, sharding, simhash, site_tree, word_counts
+from seismiq.llm import byte_bpe, byte_cnn, decontaminate, language, line_rules, secrets, sharding, simhash, site_tree, word_counts
 
 GOOD = 0.7  # quality score from which a document counts as good
 
@@ -52,8 +52,7 @@ def token_ids(spark: SparkSession, sf_dir: str, rank_file: str | None = None) ->
 def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability under a context tree and under word counts, both learned outside the held-out fold."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", in_fold(7).alias("held_out"))
-    tree = spark.sparkContext.broadcast(context_tree.fit_context_tree(docs.filter(~F.col("held_out"))))
-    return word_counts.score_words(docs, ~F.col("held_out"), lambda texts: tree.value.score(texts), ["doc_id", "held_out"])
+    return word_counts.score_words(docs, ~F.col("held_out"), ["doc_id", "held_out"])
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from seismiq.llm import byte_bpe, byte_cnn, context_tree, language, queries
+from seismiq.llm import byte_bpe, byte_cnn, context_tree, language, queries, word_counts
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "a" * 50_000), (5, "The same words."), (5, "The same words."), (None, "no id é漢𝄞"), (6, "123 !!")]
 
@@ -72,12 +73,69 @@ def test_copies_do_not_change_the_quality_network(spark):
     assert good > 0.5 > bad
 
 
+def tree_values(spark, text, asked):
+    """log10 of the probability of each asked gram's last byte, learned from text."""
+    found, n = context_tree.count_grams(pa.table({"text": [text, None, ""], "training": [True] * 3}))
+    counts = dict.fromkeys(asked, 0) | dict(zip(found.tolist(), n.tolist()))
+    values = {r.gram: r.value for r in context_tree.gram_values(spark.createDataFrame(list(counts.items()), "gram long, n long")).collect()}
+    assert values.keys() == counts.keys()
+    return np.array([values[g] for g in asked])
+
+
 def test_context_tree_is_a_probability(spark):
-    tree = context_tree.fit_context_tree(spark.createDataFrame([("abracadabra " * 20,), (None,), ("",)], "text string"))
-    of_next = tree.log10_of(np.array([int.from_bytes(b"abra" + bytes([b]), "big") for b in range(256)]))
+    of_next = tree_values(spark, "abracadabra " * 20, [int.from_bytes(b"abra" + bytes([b]), "big") for b in range(256)])
     assert math.isclose(sum(10.0 ** of_next), 1, rel_tol=1e-4) and of_next.argmax() in (ord("c"), ord(" "))
-    score = tree.score(pa.array(["abracadabra", "xqzjwvkpyfu", None, ""]))
-    assert score[0] > score[1] and score[2] == score[3] == 0
+    docs = spark.createDataFrame([(0, "abracadabra " * 20), (1, "abracadabra"), (2, "xqzjwvkpyfu"), (3, None), (4, "")], "doc_id long, text string")
+    score = [r.score for r in word_counts.score_words(docs, F.col("doc_id") == 0, ["doc_id"]).orderBy("doc_id").collect()]
+    assert score[1] > score[2] and score[3] == score[4] == 0
+
+
+def test_every_context_keeps_its_own_counts(spark):
+    """Against brute force, with contexts that training lacks in part or whole."""
+    rng = random.Random(3)
+    text = "".join(rng.choice("abcd ") for _ in range(400)) + "wxyz!" * 20
+    data = b"\0" * 4 + text.encode()
+    # The last context lies a prime near 2 ** 21 from a common one, where tables of that size would mix them up.
+    far = (int.from_bytes(b"wxyz", "big") + 2_097_143).to_bytes(4, "big")
+    asked = [int.from_bytes(x, "big") for x in (*(data[i:i + 5] for i in range(0, 450, 30)), b"\1\2\3\4a", b"\1\2\3ab", b"\1\2abc", b"\1abcd", far + b"!")]
+
+    estimate = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+    follow = [{} for _ in range(5)]
+    for d in range(5):
+        for i in range(4, len(data)):
+            follow[d].setdefault(data[i - d:i], []).append(data[i])
+
+    longer = [{} for _ in range(4)]
+    for d in range(4):
+        for context in follow[d + 1]:
+            longer[d].setdefault(context[1:], []).append(context)
+
+    def counts(context, j, node):
+        bits = [b >> 7 - j & 1 for b in follow[len(context)].get(context, ()) if 1 << j | b >> 8 - j == node]
+        return len(bits) - sum(bits), sum(bits)
+
+    def both(context, j, node):
+        own = estimate(*counts(context, j, node))
+        if len(context) == 4:
+            return own
+        return np.logaddexp(own, sum(both(c, j, node) for c in longer[len(context)].get(context, ()))) - math.log(2)
+
+    def value(gram):
+        data, total = gram.to_bytes(5, "big"), 0
+        for j in range(8):
+            node, one = 1 << j | data[4] >> 8 - j, None
+            for d in range(4, -1, -1):
+                context = data[4 - d:4]
+                zeros, ones = counts(context, j, node)
+                if zeros + ones:
+                    own = (ones + 0.5) / (zeros + ones + 1)
+                    stay = 1 if one is None else 1 / (1 + math.exp(min(700, sum(both(c, j, node) for c in longer[d].get(context, ())) - estimate(zeros, ones))))
+                    one = own if one is None else stay * own + (1 - stay) * one
+            one = 0.5 if one is None else one
+            total += math.log10(one if data[4] >> 7 - j & 1 else 1 - one)
+        return total
+
+    assert np.allclose(tree_values(spark, text, asked), [value(g) for g in asked], atol=1e-4)
 
 
 def test_word_scores_match_brute_force(spark, odd_tables):
