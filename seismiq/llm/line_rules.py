@@ -1,7 +1,7 @@
 """Quality rules: word and symbol counts, repetition, and lines that many documents of a host share.
 
 Everything is DataFrame expressions and aggregates.  A host is a document's
-source.  Lines found in more than ``most_docs`` documents of one host are
+source.  Lines found in more than ``most_docs`` different texts of one host are
 boilerplate: they are removed, and a document that loses most of its text this
 way is rejected.
 """
@@ -63,7 +63,8 @@ def frequent_lines(docs: DataFrame, most_docs: int) -> DataFrame:
     copy is the text's hash: rows that agree in all three are one document here.
     """
     lines = docs.select("doc_id", "source", F.xxhash64("text").alias("copy"), F.inline(distinct_lines(lines_of(F.col("text")))))
-    common = (lines.groupBy("source", "key").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > most_docs)
+    # A text counts once for a line, however many copies it has and however long its digits and white space are there.
+    common = (lines.select("source", "copy", "key").distinct().groupBy("source", "key").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > most_docs)
               .select(F.col("source").alias("host"), F.col("key").alias("common")))
     return (lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("key") == F.col("common")))
             .groupBy("doc_id", "source", "copy", "key").agg(F.max("chars").alias("chars"))

@@ -105,6 +105,14 @@ def test_lines_of_many_documents_go(spark):
     assert "reserved" not in line_rules.remove_lines(ruled).filter("doc_id = 0").first().text
 
 
+def test_a_text_counts_once_for_its_lines(spark):
+    words = lambda k: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{k}x" for i in range(60))
+    copies = [(i, "s", words("copied")) for i in range(9)]
+    numbered = [(20, "s", words("own") + "".join(f"\nPage {10 ** i}" for i in range(9)))]
+    ruled = line_rules.apply_rules(spark.createDataFrame(copies + numbered, "doc_id long, source string, text string"), most_docs=3).collect()
+    assert len(ruled) == 10 and all(r.kept and r.frequent == [] for r in ruled)
+
+
 @pytest.mark.parametrize("hot", [0, 4000])
 def test_shards_are_near_equal_and_slots_gapless(spark, hot):
     rng = random.Random(6)
