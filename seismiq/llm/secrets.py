@@ -1,7 +1,7 @@
 """Secrets in texts: patterns, and character Markov models for what patterns miss.
 
 Everything is DataFrame expressions.  Three patterns find assignments, access
-keys and hexadecimal strings.  Other long tokens that mix letters and digits are
+keys and hexadecimal strings.  Other tokens of 16 characters or more with a letter are
 compared under two Markov models of characters, one of random strings and one
 of ordinary identifiers; a token whose log-likelihood ratio favours the random
 model is a secret too.
@@ -19,7 +19,7 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]{32,}"  # the same strings as runs of any length, of which 32 characters or more count
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[0-9+/_=-]{0,64}[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 REDACTED = "[REDACTED]"
 TABLE = 128  # characters by code; those of TOKEN are all below
 

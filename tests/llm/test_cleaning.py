@@ -82,6 +82,19 @@ def test_secrets_by_pattern_and_by_model(spark, tables):
         assert (found[doc_id].text == text) == (not kinds)
 
 
+def test_random_keys_of_any_make_are_found(spark, tables):
+    # Keys made up for this test.
+    rng = random.Random(5)
+    letters, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "0123456789"
+    key = lambda alphabet, n: "".join(rng.choice(alphabet) for _ in range(n))
+    keys = [k for _ in range(20) for k in (key(letters, 24), key(letters, 40), key(letters + digits, 16), key(letters, 70) + key(digits + letters, 20))]
+    plain = ["internationalization", "get_user_name_from_table", "----------------------", "4929348385146306", "characteristically"]
+    docs = spark.createDataFrame([(i, f"the {k} here") for i, k in enumerate(keys + plain)], "doc_id long, text string")
+    ratios = secrets.fit_markov(*secrets.labelled_strings(queries.table(spark, tables, "documents")))
+    found = {r.doc_id: [s.value for s in r.spans] for r in secrets.find_secrets(docs, ratios).collect()}
+    assert [found[i] for i in range(len(docs.collect()))] == [[k] for k in keys] + [[]] * len(plain)
+
+
 def test_rules_match_brute_force(spark, odd_tables):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
