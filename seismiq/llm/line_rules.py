@@ -1,8 +1,8 @@
 """Quality rules: word and symbol counts, repetition, and lines that many documents of a host share.
 
 Everything is DataFrame expressions and aggregates.  A host is a document's
-source.  Lines found in more than ``most_docs`` different texts of one host are
-boilerplate: they are removed, and a document that loses most of its text this
+source.  Lines found in more than ``most_share`` of a host's different texts,
+and in more than ``most_docs``, are boilerplate: they are removed, and a document that loses most of its text this
 way is rejected.
 """
 
@@ -57,7 +57,7 @@ def distinct_lines(lines: Column) -> Column:
     return F.array_distinct(F.transform(lines, lambda line: F.struct(line_key(line).alias("key"), F.char_length(line).alias("chars"))))
 
 
-def frequent_lines(docs: DataFrame, most_docs: int) -> DataFrame:
+def frequent_lines(docs: DataFrame, most_docs: int, most_share: float) -> DataFrame:
     """(doc_id, source, copy, frequent, removed): per document with such lines their keys and characters.
 
     copy is the text's hash: rows that agree in all three are one document here.
@@ -65,13 +65,15 @@ def frequent_lines(docs: DataFrame, most_docs: int) -> DataFrame:
     lines = docs.select("doc_id", "source", F.xxhash64("text").alias("copy"), F.inline(distinct_lines(lines_of(F.col("text")))))
     # A text counts once for a line, however many copies it has and however long its digits and white space are there.
     common = (lines.select("source", "copy", "key").distinct().groupBy("source", "key").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > most_docs)
-              .select(F.col("source").alias("host"), F.col("key").alias("common")))
+              .select(F.col("source").alias("host"), F.col("key").alias("common"), "docs"))
+    hosts = docs.select("source", F.xxhash64("text").alias("copy")).distinct().groupBy("source").agg(F.count(F.lit(1)).alias("texts"))
+    common = common.join(hosts, F.col("host").eqNullSafe(F.col("source")) & (F.col("docs") > most_share * F.col("texts"))).select("host", "common")
     return (lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("key") == F.col("common")))
             .groupBy("doc_id", "source", "copy", "key").agg(F.max("chars").alias("chars"))
             .groupBy("doc_id", "source", "copy").agg(F.collect_list("key").alias("frequent"), F.sum("chars").alias("removed")))
 
 
-def apply_rules(docs: DataFrame, most_docs: int = 100, least_left: float = 0.3, keep: list[str] | None = None) -> DataFrame:
+def apply_rules(docs: DataFrame, most_docs: int = 5, most_share: float = 0.01, least_left: float = 0.3, keep: list[str] | None = None) -> DataFrame:
     """docs with the rules' counts, base_failed, kept, and frequent (keys of lines to remove).
 
     A document fails the base rules with fewer than 50 words, or with more than
@@ -91,7 +93,7 @@ def apply_rules(docs: DataFrame, most_docs: int = 100, least_left: float = 0.3,
         ("n_dup_lines", F.size("_lines") - F.size(F.array_distinct("_lines"))), ("n_repeat_words", repeated_words(F.col("_words"))),
         ("line_chars", F.aggregate(distinct_lines(F.col("_lines")), F.lit(0), lambda n, line: n + line["chars"])))])
     measured = parts.select(*kept, "_id", "_source", "_copy", counts.alias("_n"))
-    common = frequent_lines(docs, most_docs)
+    common = frequent_lines(docs, most_docs, most_share)
     joined = measured.join(common.select("copy", "frequent", "removed", F.col("doc_id").alias("_doc"), F.col("source").alias("_host")),
                            (F.col("_copy") == F.col("copy")) & F.col("_id").eqNullSafe(F.col("_doc")) & F.col("_source").eqNullSafe(F.col("_host")), "left")
     failed = (F.col("_n.n_words") < 50) | (100 * F.col("_n.n_repeat_words") > 50 * F.col("_n.n_words"))

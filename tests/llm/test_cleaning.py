@@ -126,6 +126,13 @@ def test_a_text_counts_once_for_its_lines(spark):
     assert len(ruled) == 10 and all(r.kept and r.frequent == [] for r in ruled)
 
 
+def test_lines_are_frequent_by_their_share_of_the_host(spark):
+    rows = [(i, "small", f"text {chr(97 + i)}\nAll rights reserved") for i in range(20)]
+    rows += [(100 + i, "large", f"text {chr(97 + i % 26)}{chr(97 + i // 26)}" + "\nSee also" * (i < 6)) for i in range(676)]
+    ruled = line_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id for r in ruled.filter("size(frequent) > 0").collect()} == set(range(20))
+
+
 @pytest.mark.parametrize("hot", [0, 4000])
 def test_shards_are_near_equal_and_slots_gapless(spark, hot):
     rng = random.Random(6)
