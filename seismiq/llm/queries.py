@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import byte_bpe, byte_cnn, decontaminate, language, line_rules, secrets, sharding, simhash, site_tree, word_counts
+from seismiq.llm import byte_bpe, byte_cnn, decontaminate, language, line_rules, secrets, sharding, simhash, site_tree, token_files, word_counts
+from seismiq.session import run_folder
 
 GOOD = 0.7  # quality score from which a document counts as good
 
@@ -98,3 +99,17 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts under the quality rules, and whether it is kept."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "source", "text")
     return line_rules.apply_rules(docs, keep=["doc_id"]).drop("frequent")
+
+
+def token_file_rows(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place, length and digest in binary token files, written first and read back.
+
+    tokenizer names a JSON file with byte-level BPE; it defaults to the one in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        settings = file.read()
+    folder = run_folder(spark, "token_files")
+    token_files.write_token_files(table(spark, sf_dir, "documents"), folder, settings, end=2)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
