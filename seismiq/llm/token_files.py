@@ -25,17 +25,36 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seismiq.llm.byte_bpe import Numbered
-from seismiq.llm.text_batches import gather, text_pieces
+from seismiq.llm.text_batches import gather, text_pieces, utf8_bytes
 
-# A space between two characters that are no white space always begins a new pre-token.
-CUT = re.compile(r" (?<=[!-~\w] )(?=[!-~\w])")
-TEXT_PIECE = 1 << 20
-MEMO_BYTES = 16 << 20
+TEXT_PIECE = 4 << 20
+ENCODED_PIECE = 1 << 20
+MEMO_CHUNKS = 1 << 20
+MEMO_BYTES = 32 << 20
 READ_TOKENS = 1 << 20
 
 
+def chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places in the bytes of texts at which a pre-token begins whatever stands around, and the end of all.
+
+    These are the texts' own starts, white space after something else, and
+    signs and digits after a letter.  Only bytes that are surely one or the
+    other count, so that some pre-tokens stay together.
+    """
+    before, here = data[:-1], data[1:]
+    solid = (before > 32) & (before < 127)
+    solid[1:] |= (before[1:] >= 128) & (before[:-1] == 0xC3)
+    letter = (data | 32) - np.uint8(97) < 26
+    white = (here == 32) | (here - np.uint8(9) < 5)
+    sign = (here > 32) & (here < 127) & ~letter[1:]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = white & solid | sign & letter[:-1]
+    begins[starts] = True
+    return np.flatnonzero(begins)
+
+
 class ChunkEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct chunk between spaces once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct chunk once.
 
     The strings of special tokens are ordinary text.
     """
@@ -51,43 +70,42 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.memo, self.held = Numbered(), 0
-        self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        """Empties the memo; its first run is the end token."""
+        self.memo, self.held = Numbered({"": 0}), 0
+        self.ids, self.starts = np.array([self.end], self.dtype), np.array([0, 1])
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: list[str]) -> None:
-        """Adds the ids of chunks that follow a space; they are encoded as one text and told apart by their bytes."""
-        ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
-        cuts = [0, *(np.flatnonzero(np.diff(ends // TEXT_PIECE)) + 1).tolist(), len(chunks)]
-        ids = np.concatenate([self._encode(" " + " ".join(chunks[a:b])) for a, b in zip(cuts, cuts[1:])])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + 1 + np.searchsorted(np.cumsum(self.width[ids]), ends)])
-        self.ids = np.concatenate([self.ids, ids.astype(self.dtype)])
-        self.held += int(ends[-1])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Adds the ids of chunks.  Those from white space to something else are encoded as one text and told apart by their bytes."""
+        joined = np.array([c[0] in " \t\n\v\f\r" and ("!" <= c[-1] <= "~" or c[-1].isalnum()) for c in chunks])
+        order = np.argsort(~joined, kind="stable")
+        chunks = [chunks[i] for i in order]
+        together, alone = chunks[:joined.sum()], self._encode(chunks[joined.sum():])
+        ends = np.cumsum([len(c.encode()) for c in together], dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // ENCODED_PIECE)) + 1).tolist(), len(together)]
+        ids = np.concatenate([np.array(i, np.int64) for a, b in zip(cuts, cuts[1:]) for i in self._encode(["".join(together[a:b])])])
+        starts = np.concatenate([[0], 1 + np.searchsorted(np.cumsum(self.width[ids]), ends), len(ids) + np.cumsum([len(i) for i in alone], dtype=np.int64)])
+        places, ends = gather(starts, np.argsort(order))
+        self.ids = np.concatenate([self.ids, np.concatenate([ids, *alone]).astype(self.dtype)[places]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends[1:]])
+        self.held += sum(map(len, chunks))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, one after another, and where each text's begin."""
-        if self.held > MEMO_BYTES:
+        if len(self.memo) > MEMO_CHUNKS or self.held > MEMO_BYTES:
             self._forget()
-        cut = [CUT.split(t or "") for t in texts]
+        data, starts = utf8_bytes(texts)
+        cuts = chunk_starts(data, starts)
+        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
         known = len(self.memo)
-        later = np.fromiter(map(self.memo.__getitem__, chain.from_iterable(islice(c, 1, None) for c in cut)), np.int64)
+        numbers = np.array([self.memo[c] for c in chunks.dictionary.to_pylist()], np.int64)
         if len(self.memo) > known:
             self._learn(list(islice(self.memo, known, None)))
-        # Runs of ids: the chunks of the memo, then each text's first chunk, then the end id.
-        own = [self._encode(c[0]) for c in cut]
-        ids = np.concatenate([self.ids, *own, [self.end]]).astype(self.dtype)
-        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([*map(len, own), 1])])
-        begins = np.concatenate([[0], np.cumsum([len(c) + 1 for c in cut])])
-        runs = np.zeros(begins[-1], np.int64)
-        middle = np.ones(len(runs), bool)
-        middle[begins[:-1]] = middle[begins[1:] - 1] = False
-        runs[middle] = later
-        runs[begins[:-1]] = len(self.memo) + np.arange(len(texts))
-        runs[begins[1:] - 1] = len(starts) - 2
-        places, ends = gather(starts, runs)
-        return ids[places], ends[begins]
+        ends = np.searchsorted(cuts, starts[1:])
+        places, bounds = gather(self.starts, np.insert(numbers[chunks.indices.to_numpy()], ends, 0))
+        return self.ids[places], bounds[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, settings: str, end: int) ->
               store.open_output_stream(f"{path}/{name}.keys") as keys):
             offsets.write(np.zeros(1, "<u8"))
             for piece in text_pieces(batches, "text", TEXT_PIECE):
-                ids, starts = encoder.encode(piece.column("text").to_pylist())
+                ids, starts = encoder.encode(piece.column("text"))
                 flat.write(ids)
                 offsets.write((starts[1:] + tokens).astype("<u8"))
                 keys.write(piece.column("doc_id").fill_null(0).to_numpy().astype("<i8"))
