@@ -25,9 +25,9 @@ from seismiq.llm.text_batches import gather, map_texts, text_pieces
 
 # The pre-token pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_SIZE = 400_000
-# The queue's cost per rank in use is shared by all texts of a piece, so pieces are larger here.
-PIECE_BYTES = 16 << 20
+# Pre-tokens are remembered until they are so many, or so many bytes together.
+MEMO_SIZE = 250_000
+MEMO_BYTES = 8 << 20
 DECODED_IDS = 1 << 18  # ids decoded at a time
 NONE = -1
 
@@ -88,11 +88,11 @@ class BytePairEncoder:
     def __init__(self, vocabulary: list[bytes]):
         self.vocabulary = vocabulary
         rank = {token: i for i, token in enumerate(vocabulary) if token}
-        self.byte_rank = np.array([rank[bytes([b])] for b in range(256)], np.int64)
+        self.byte_rank = np.array([rank[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted((rank[t[:i]] << 32 | rank[t[i:]], r) for t, r in rank.items()
                        for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank)
         self.pair_key = np.array([k for k, _ in pairs] + [1 << 62], np.int64)
-        self.pair_rank = np.array([r for _, r in pairs] + [NONE], np.int64)
+        self.pair_rank = np.array([r for _, r in pairs] + [NONE], np.int32)
         # Ranks whose token can be part of a pair of lower rank: their merges may make room for an earlier one.
         self.one_by_one = np.zeros(len(vocabulary), bool)
         for half in (self.pair_key[:-1] >> 32, self.pair_key[:-1] & 0xFFFFFFFF):
@@ -101,24 +101,24 @@ class BytePairEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.memo = Numbered()
+        self.memo, self.held = Numbered(), 0
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pair_key, key)
         return np.where(self.pair_key[at] == key, self.pair_rank[at], NONE)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after another, and how many each word has."""
         sizes = np.array([len(w) for w in words], np.int64)
-        word = np.repeat(np.arange(len(words)), sizes)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         n = len(word)
-        token = np.append(self.byte_rank[np.frombuffer(b"".join(words), np.uint8)], 0)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
-        word = np.append(word, NONE)
+        token = np.append(self.byte_rank[np.frombuffer(b"".join(words), np.uint8)], np.int32(0))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        word = np.append(word, np.int32(NONE))
         queue = RankQueue(len(self.vocabulary))
-        wanted = np.full(n + 1, NONE)  # rank under which a position is filed now; older entries are stale
+        wanted = np.full(n + 1, NONE, np.int32)  # rank under which a position is filed now; older entries are stale
 
         def file(at: np.ndarray) -> None:
             right = after[at]
@@ -126,7 +126,7 @@ class BytePairEncoder:
             wanted[at] = rank
             queue.push(rank[rank >= 0], at[rank >= 0])
 
-        file(np.arange(n))
+        file(np.arange(n, dtype=np.int32))
         while (found := queue.pop()) is not None:
             rank, at = found
             at = at[wanted[at] == rank]
@@ -154,12 +154,14 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's begin."""
-        if len(self.memo) > MEMO_SIZE:
+        if len(self.memo) > MEMO_SIZE or self.held > MEMO_BYTES:
             self._forget()
         known, number, find = len(self.memo), self.memo.__getitem__, self.split.findall
         parts = [np.array(list(map(number, find(t))) if t else [], np.int32) for t in texts]
         if len(self.memo) > known:
-            ids, counts = self.merge([p.encode() for p in islice(self.memo, known, None)])
+            new = [p.encode() for p in islice(self.memo, known, None)]
+            self.held += sum(map(len, new))
+            ids, counts = self.merge(new)
             self.ids = np.concatenate([self.ids, ids])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         sizes = np.array([len(p) for p in parts], np.int64)
@@ -205,7 +207,7 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], keep: list[str] | Non
         parts = text_pieces([pa.record_batch([found], ["ids"])], "ids", DECODED_IDS)
         return {"ids": found, "decoded": pa.concat_arrays([_bytes_of(part.column("ids"), shared.value) for part in parts])}
 
-    return map_texts(docs, encode, "ids array<int>" + ", decoded binary" * decode, keep, max_bytes=PIECE_BYTES)
+    return map_texts(docs, encode, "ids array<int>" + ", decoded binary" * decode, keep)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
