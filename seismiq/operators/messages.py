@@ -279,3 +279,47 @@ def event_history(envelopes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("_rev")
     return known.select("id", F.row_number().over(in_order).alias("version"), F.col("_r.kafka_timestamp").alias("valid_from"),
                         F.lead("_r.kafka_timestamp").over(in_order).alias("valid_to"), *[F.col("_r")[c].alias(c) for c in fields])
+
+
+# ---------------------------------------------------------------- payload audit
+
+def _payload_shape(text: Column, typed: Column) -> Column:
+    """The (field, json_type) pairs of a payload, in order, from its values as text and as variants.
+
+    Of a key that occurs twice the last value counts.  Spark reads no variant
+    where an object inside the payload repeats a key; the text alone decides then.
+    """
+    def json_type(value: Column, variant: Column) -> Column:
+        plain = (F.when(value.isin("true", "false"), "boolean").when(value.rlike("^-?[0-9]+$"), "integer")
+                 .when(value.rlike('^(-?[0-9]|"[-+]?(NaN|INF|Infinity)"$)'), "number")
+                 .when(value.startswith("{"), "object").when(value.startswith("["), "array").otherwise("string"))
+        return F.when(value.isNull(), "null").when(F.schema_of_variant(variant) == "STRING", "string").otherwise(plain)
+
+    keys = F.map_keys(text)
+    last = F.size(F.array_distinct(keys)) == F.size(keys)
+    pairs = F.transform(F.map_entries(text), lambda e, i: F.struct(
+        e["key"].alias("field"), json_type(e["value"], F.get(F.map_values(typed), i)).alias("json_type"),
+        (last | ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])).alias("counts")))
+    present = F.transform(F.filter(pairs, lambda p: p["counts"]), lambda p: F.struct(p["field"], p["json_type"]))
+    absent = F.transform(F.array_except(F.array(*map(F.lit, EVENT_COLUMNS)), keys), lambda k: F.struct(k.alias("field"), F.lit("absent").alias("json_type")))
+    return F.array_sort(F.concat(present, absent))
+
+
+def field_audit(envelopes: DataFrame) -> DataFrame:
+    """How often each top-level field of the payloads occurs with each JSON type, and when first and last.
+
+    Declared event fields that a payload lacks count as absent, so their counts
+    add up to the number of JSON objects.  Producers write few different
+    shapes: records are counted by shape first, and only the shapes are taken apart.
+    """
+    options = "map('allowNonNumericNumbers', 'true')"
+    parsed = envelopes.select(*RECORD_KEY, "timestamp", F.col("value").cast("string").alias("value")).select(
+        *RECORD_KEY, "timestamp", F.expr(f"from_json(value, 'map<string, string>', {options})").alias("text"),
+        F.expr(f"from_json(value, 'map<string, variant>', {options})").alias("typed"))
+    # As a generator's output the maps are parsed once, however often the shape refers to them.
+    once = parsed.filter("text IS NOT NULL").select(*RECORD_KEY, "timestamp", F.inline(F.array(F.struct("text", "typed"))))
+    shapes = (distinct_records(once.select(*RECORD_KEY, "timestamp", _payload_shape(F.col("text"), F.col("typed")).alias("shape")))
+              .groupBy("shape").agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    return (shapes.select("records", "first_seen", "last_seen", F.inline("shape")).groupBy("field", "json_type")
+            .agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .select("field", "json_type", F.col("field").isin(*EVENT_COLUMNS).alias("declared"), "records", "first_seen", "last_seen"))

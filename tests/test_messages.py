@@ -106,3 +106,17 @@ def test_heavy_keys_and_approximations_against_exact(spark):
     for r in messages.distinct_events_per_hour_approx(e).collect():
         n = len(exact[r.hour])
         assert abs(r.approx_ids - n) <= max(1, 0.05 * n)
+
+
+def test_field_audit_tells_json_types_apart(spark):
+    # Payloads made up for the test.
+    payloads = ['{"id":"1","magnitude":5.0,"nst":-7,"gap":1e3,"rms":NaN,"felt":null,"tsunami":true,"x":{"a":1},"y":[1],"ID":"NaN","sig":12345678901234567890123}',
+                '{"id":1,"id":"last"}', '{"x":{"a":1,"a":2},"nst":3}', '{}', '{}', '[{"id":1}]', '{"id":', "null", "", None]
+    rows = [("t", 0, i, p.encode() if p is not None else None, None) for i, p in enumerate(payloads)]
+    found = messages.field_audit(spark.createDataFrame(rows + rows[:1], "topic string, partition int, offset long, value binary, timestamp timestamp"))
+    by_type = {(r.field, r.json_type): r.records for r in found.collect()}
+    assert {k: n for k, n in by_type.items() if k[1] != "absent"} == {
+        ("id", "string"): 2, ("magnitude", "number"): 1, ("nst", "integer"): 2, ("gap", "number"): 1, ("rms", "number"): 1, ("felt", "null"): 1,
+        ("tsunami", "boolean"): 1, ("x", "object"): 2, ("y", "array"): 1, ("ID", "string"): 1, ("sig", "integer"): 1}
+    declared = {r.field for r in found.filter("declared").collect()}
+    assert len(declared) == 28 and all(sum(n for (f, _), n in by_type.items() if f == field) == 5 for field in declared)
