@@ -51,9 +51,10 @@ def range_scan(spark: SparkSession, tables_dir: str, t_from=None, t_to=None, m_l
                             lon_lo, lon_hi, lat_lo, lat_hi)
 
 
-def minor_events_in_california(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events of magnitude 2 to 4 in the box around California."""
-    return range_scan(spark, tables_dir, m_lo=2.0, m_hi=4.0, lon_lo=-125.0, lon_hi=-114.0, lat_lo=32.0, lat_hi=42.0)
+def minor_events_in_california(spark: SparkSession, tables_dir: str, t_from=None, t_to=None, m_lo=2.0, m_hi=4.0,
+                               lon_lo=-125.0, lon_hi=-114.0, lat_lo=32.0, lat_hi=42.0) -> DataFrame:
+    """``range_scan`` with magnitudes 2 to 4 and the box around California where nothing else is given; None lifts a bound."""
+    return range_scan(spark, tables_dir, t_from, t_to, m_lo, m_hi, lon_lo, lon_hi, lat_lo, lat_hi)
 
 
 def dashboard_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
