@@ -69,7 +69,8 @@ def frequent_lines(docs: DataFrame, most_docs: int, most_share: float) -> DataFr
     hosts = docs.select("source", F.xxhash64("text").alias("copy")).distinct().groupBy("source").agg(F.count(F.lit(1)).alias("texts"))
     common = common.join(hosts, F.col("host").eqNullSafe(F.col("source")) & (F.col("docs") > most_share * F.col("texts"))).select("host", "common")
     return (lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("key") == F.col("common")))
-            .groupBy("doc_id", "source", "copy", "key").agg(F.max("chars").alias("chars"))
+            # Lines that differ in digits and white space alone are one key, but each of them goes.
+            .groupBy("doc_id", "source", "copy", "key").agg(F.aggregate(F.collect_set("chars"), F.lit(0), lambda n, chars: n + chars).alias("chars"))
             .groupBy("doc_id", "source", "copy").agg(F.collect_list("key").alias("frequent"), F.sum("chars").alias("removed")))
 
 
