@@ -40,7 +40,12 @@ def splitters(records: DataFrame, ranges: int) -> np.ndarray:
 
 
 def place_in_ranges(records: DataFrame, ranges: int) -> DataFrame:
-    """records with ``range`` and ``part``; parts subdivide the ranges that hold far more than their share, in the order of doc_id's hash."""
+    """records with ``range`` and ``part``, both in the order of key.
+
+    Where a range holds far more than its share, each text that fills a range
+    alone gets parts of its own there, dealt by the hash of doc_id.  All other
+    texts keep their copies together.  Such texts are fewer than the ranges.
+    """
     bounds = records.sparkSession.sparkContext.broadcast(splitters(records, ranges))
 
     @F.pandas_udf("long")
@@ -48,14 +53,24 @@ def place_in_ranges(records: DataFrame, ranges: int) -> DataFrame:
         return pd.Series(np.searchsorted(bounds.value, key.to_numpy(), side="right"))
 
     placed = records.withColumn("range", range_of("key"))
-    rows = {r["range"]: r["n"] for r in placed.groupBy("range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fair = max(sum(rows.values()) / max(len(rows), 1), 1)
-    overfull = {r: int(n // fair) + 1 for r, n in rows.items() if n > 2 * fair}
-    if not overfull:
+    sizes = placed.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    fair = max((sizes.agg(F.sum("n")).first()[0] or 0) / ranges, 1)
+    crowded = (placed.join(sizes.filter(F.col("n") > 2 * fair), "range", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+               .filter(F.col("n") > fair).toPandas().sort_values("key"))
+    if crowded.empty:
         return placed.withColumn("part", F.lit(0).cast("long"))
-    # At most half of the ranges can hold twice the fair share.
-    parts = F.coalesce(F.create_map(*[F.lit(x) for pair in overfull.items() for x in pair])[F.col("range")], F.lit(1))
-    return placed.withColumn("part", F.when(parts > 1, F.floor(F.col("tie") / (1 << 31) * parts)).otherwise(0).cast("long"))
+    parts = (crowded["n"] // fair + 1).to_numpy(np.int64)
+    hot = records.sparkSession.sparkContext.broadcast((crowded["key"].to_numpy(), parts, np.concatenate([[0], np.cumsum(parts + 1)])))
+
+    @F.pandas_udf("long")
+    def part_of(key: pd.Series, tie: pd.Series) -> pd.Series:
+        keys, parts, before = hot.value
+        at = np.searchsorted(keys, key.to_numpy())
+        own = np.minimum(at, len(keys) - 1)
+        dealt = 1 + (tie.to_numpy() * parts[own] >> 31)
+        return pd.Series(before[at] + np.where(keys[own] == key.to_numpy(), dealt, 0))
+
+    return placed.withColumn("part", part_of("key", "tie"))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -65,6 +80,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
     equal bytes: each begins and ends within one record of its exact share.
     Slots count a shard's records from 0 without gaps.  Equal texts are
     neighbours, so a group of copies is cut only where a shard is full.
+    Null ids and texts count like any other value; an empty table has no shards.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "sharding")

@@ -126,6 +126,17 @@ def test_a_text_counts_once_for_its_lines(spark):
     assert len(ruled) == 10 and all(r.kept and r.frequent == [] for r in ruled)
 
 
+def test_a_document_of_one_frequent_line_alone_is_rejected(spark):
+    numbered = "\n".join("All rights reserved by the owner of this fine site since the year of " + "1" * n for n in range(1, 7))
+    own = lambda i: " ".join(f"{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    rows = [(i, "s", own(i) + "\nAll rights reserved by the owner of this fine site since the year of 7") for i in range(9)] + [(9, "s", numbered)]
+    ruled = line_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_words", F.lit("clash")))
+    last = ruled.filter("doc_id = 9").first()
+    assert len(last.frequent) == 1 and not last.kept
+    removed = line_rules.frequent_lines(spark.createDataFrame(rows + rows[-1:], "doc_id long, source string, text string"), 5, 0.01)
+    assert removed.filter("doc_id = 9").first().removed == len(numbered) - 5
+
+
 def test_lines_are_frequent_by_their_share_of_the_host(spark):
     rows = [(i, "small", f"text {chr(97 + i)}\nAll rights reserved") for i in range(20)]
     rows += [(100 + i, "large", f"text {chr(97 + i % 26)}{chr(97 + i // 26)}" + "\nSee also" * (i < 6)) for i in range(676)]
@@ -146,6 +157,16 @@ def test_shards_are_near_equal_and_slots_gapless(spark, hot):
     assert all(sorted(r.slot for r in placed if r.shard == s) == list(range(sum(r.shard == s for r in placed))) for s in range(24))
 
 
+def test_copies_stay_together_beside_a_hot_text(spark):
+    rows = [(i, f"text {i % 300}") for i in range(3000)] + [(10_000 + i, "hot") for i in range(6000)]
+    placed = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 24).collect()
+    shards = {}
+    for r in placed:
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+    # Shards have 23 bounds between them, and each cuts one group at most.
+    assert sum(len(s) - 1 for s in shards.values()) <= 23 and sum(len(s) > 1 for s in shards.values()) <= 12
+
+
 def test_pages_keep_their_article(spark):
     page = ("<header><h1>Site</h1></header><nav>menu</nav><main><article><h1>T &eacute;&nbsp;a</h1><p>one <b>two</b>\n three<p>four<ul><li>a<li>b</ul>"
             "<aside>no</aside><section class='comments'><p>hi</p></section><form><input>z</form></article></main><footer>f</footer><script>'</p>'</script>")
