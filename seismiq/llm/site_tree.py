@@ -24,6 +24,9 @@ from seismiq.session import run_folder
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strong sub sup time tt u var wbr img".split())
+# Elements that stand inside a line of text without ending it, though their own text is not part of it.
+INLINE |= {"script", "style", "template", "button"}
+HEAD = {"head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 MAIN = {"article", "main"}
 # Elements that are never part of an article.
 FURNITURE = set("nav aside footer form script style noscript template iframe svg head button select textarea dialog menu object".split())
@@ -68,6 +71,9 @@ class PageReader(HTMLParser):
             self.styles.append((path, " ".join(children)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        # A head left open ends where the first element of the body begins.
+        while tag not in HEAD and any(e[0] == "head" for e in self.open):
+            self._leave()
         if tag not in INLINE:
             self._end_block()
             names = [e[0] for e in self.open]

@@ -167,6 +167,16 @@ def test_copies_stay_together_beside_a_hot_text(spark):
     assert sum(len(s) - 1 for s in shards.values()) <= 23 and sum(len(s) > 1 for s in shards.values()) <= 12
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>t</title><style>p {}</style><body><p>one<p>two", "one\ntwo"),
+    ("<head><title>t</title><p>one</p>", "one"),
+    ("<p>one <script>x</script>two <button>press</button>three</p><p>four</p>", "one two three\nfour"),
+    ("<head><script>if (a < b) '<p>'</script></head><script>x</script><div>one<style>y</style></div>", "one"),
+])
+def test_open_heads_and_scripts_leave_the_text_whole(html, text):
+    assert site_tree.main_text(html, set()) == text
+
+
 def test_pages_keep_their_article(spark):
     page = ("<header><h1>Site</h1></header><nav>menu</nav><main><article><h1>T &eacute;&nbsp;a</h1><p>one <b>two</b>\n three<p>four<ul><li>a<li>b</ul>"
             "<aside>no</aside><section class='comments'><p>hi</p></section><form><input>z</form></article></main><footer>f</footer><script>'</p>'</script>")
