@@ -32,9 +32,9 @@ def _let(value: Column, body) -> Column:
 def _spans(text: Column, pattern: str, kind: str, wanted) -> Column:
     """Spans (start, kind, end, value) of the pattern's matches, those that wanted(match) accepts; code points, end exclusive."""
     def place(found: Column) -> Column:
-        # What stands between the matches gives their places.
-        between = F.split(text, pattern, -1)
-        steps = F.transform(found, lambda m, i: F.struct(F.char_length(between[i]).alias("gap"), m.alias("value")))
+        # What stands between the matches gives their places; the text is split once, not once a match.
+        steps = _let(F.split(text, pattern, -1), lambda between: F.transform(
+            found, lambda m, i: F.struct(F.char_length(between[i]).alias("gap"), m.alias("value"))))
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("out"))
 
         def add(done: Column, step: Column) -> Column:
@@ -104,8 +104,14 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.5)
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
     def random_enough(token: Column) -> Column:
-        pair = lambda i: F.ascii(F.substr(token, i, F.lit(1))) * TABLE + F.ascii(F.substr(token, i + 1, F.lit(1)))
-        total = F.aggregate(F.sequence(F.lit(1), F.char_length(token) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(table, pair(i)))
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("last"))
+
+        def add(done: Column, character: Column) -> Column:
+            ratio = F.when(done["last"].isNull(), 0.0).otherwise(F.get(table, done["last"] * TABLE + F.ascii(character)))
+            return F.struct((done["sum"] + ratio).alias("sum"), F.ascii(character).alias("last"))
+
+        # Split into characters once: the work grows with the token's length, however long it is.
+        total = F.aggregate(F.split(token, ""), start, add, lambda done: done["sum"])
         return total >= least_ratio * (F.char_length(token) - 1)
 
     value = lambda match: F.char_length(F.regexp_extract(match, ASSIGN, 2)) >= 8
