@@ -4,9 +4,10 @@ Each ``<name>.sql`` file beside a job module states, in plain SQL over the
 input tables (registered as views under their table names), the rows the job
 of that name returns with its default parameters.  They document the
 semantics and let the test-suite check the Spark plans against a second
-engine.  ``{slice}``, ``{records}``, ``{features}`` and ``{cursor}`` stand
-for shared common table expressions: the dashboard slice, the decoded topic
-records, the snapshot features and the per-feed cursor.
+engine.  ``{slice}``, ``{records}``, ``{revisions}``, ``{features}`` and ``{cursor}``
+stand for shared common table expressions: the dashboard slice, the decoded
+topic records, the revisions of each event, the snapshot features and the
+per-feed cursor.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def job_sql(name: str) -> str | None:
     sql = _read(name)
     if sql is None:
         return None
-    for fragment in ("slice", "records", "features", "cursor"):
+    for fragment in ("slice", "records", "revisions", "features", "cursor"):
         marker = "{" + fragment + "}"
         if marker in sql:
             sql = sql.replace(marker, _strip_comments(_read("_" + fragment)).strip())

@@ -8,7 +8,6 @@ merge wholly or not at all, and folders that a merge leaves alone stay as they a
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,8 @@ from pyspark.sql import types as T
 from seismiq.functions import classify
 from seismiq.operators import messages
 from seismiq.schema import EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
-from seismiq.sources.tables import hadoop_path, list_children
+from seismiq.sources import manifest
+from seismiq.sources.tables import list_children
 
 BUCKET_ROWS = 1_000_000
 LEAST_BUCKETS = 16
@@ -46,26 +46,18 @@ class RevisionTable:
     # -- manifest
     def version(self) -> int | None:
         """The number of the newest manifest; None before the table is created."""
-        numbers = [int(n.removesuffix(".json")) for n in list_children(self.spark, f"{self.path}/manifest") if n.endswith(".json") and n[0] != "."]
-        return max(numbers, default=None)
+        return manifest.newest(self.spark, self.path)
 
     def folders(self, version: int | None = None) -> list[str | None]:
         """Each bucket's folder, None for an empty bucket."""
         version = self.version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return json.loads(self.spark.read.text(f"{self.path}/manifest/{version}.json", wholetext=True).first()[0])
+        return manifest.read(self.spark, self.path, version)
 
     def _publish(self, folders: list[str | None]) -> None:
         version = self.version()
-        fs, target = hadoop_path(self.spark, f"{self.path}/manifest/{0 if version is None else version + 1}.json")
-        _, staged = hadoop_path(self.spark, f"{self.path}/staged/{uuid.uuid4().hex}.json")
-        fs.mkdirs(target.getParent())
-        out = fs.create(staged, False)
-        out.write(bytearray(json.dumps(folders).encode()))
-        out.close()
-        if fs.exists(target) or not fs.rename(staged, target):
-            raise RuntimeError(f"another writer has published {target}")
+        manifest.publish(self.spark, self.path, 0 if version is None else version + 1, folders)
 
     # -- reads
     def _rows(self, folders: list[str | None]) -> DataFrame:
