@@ -135,6 +135,25 @@ def parse_polls(snapshots: DataFrame) -> DataFrame:
                         F.when(ok, _get(F.col("_doc"), "$.features", "array<variant>")).alias("features"))
 
 
+def document_contents(snapshots: DataFrame) -> DataFrame:
+    """What each document holds: its size, when it was generated, its title and its number of features.
+
+    ``parsed`` is false for one that is no JSON object, such as an error page
+    or a document that was cut off.
+    """
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = snapshots.withColumn("_doc", F.try_parse_json("body"))
+    generated, title = (_get(F.col("_doc"), f"$.metadata.{key}") for key in ("generated", "title"))
+    features = _get(F.col("_doc"), "$.features", "array<variant>")
+    return doc.select(
+        "feed", "poll_seq", F.timestamp_millis("fetched_at_ms").alias("fetched_at"),
+        F.coalesce(json_type(F.col("_doc")) == "object", F.lit(False)).alias("parsed"),
+        F.octet_length("body").cast("long").alias("bytes"),
+        F.when(F.schema_of_variant(generated) == "BIGINT", _get(generated, "$", "bigint")).alias("generated_ms"),
+        F.when(json_type(title) == "string", _get(title, "$", "string")).alias("title"),
+        F.when(features.isNotNull(), F.size(features)).alias("features"))
+
+
 def explode_features(polls: DataFrame) -> DataFrame:
     """One row per element of each usable poll's features array, with its position."""
     return polls.select("feed", "poll_seq", "fetched_at_ms",
