@@ -55,12 +55,16 @@ def least_edits(item: str, passage: str) -> int:
 
 
 class ItemFinder:
-    def __init__(self, items: list[tuple[int, str]], edits_share: float):
-        self.items = [(item_id, text, int(len(text) * edits_share)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], edits_share: float, min_chars: int = 1):
+        self.items = [(item_id, text, int(len(text) * edits_share)) for item_id, text in items if len(text) >= min_chars]
+        self.lines: dict[str, list[int]] = {}  # the shorter items
+        for item_id, text in items:
+            if 0 < len(text) < min_chars:
+                self.lines.setdefault(text, []).append(item_id)
         self.automaton = None
 
     def __getstate__(self):
-        return {"items": self.items, "automaton": None}
+        return {"items": self.items, "lines": self.lines, "automaton": None}
 
     def _build(self) -> ahocorasick.Automaton:
         of_piece: dict[str, list[tuple[int, int]]] = {}
@@ -74,12 +78,16 @@ class ItemFinder:
         return automaton
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
-        """(item id, edits) of every item that the text holds within its budget, by id."""
-        if self.automaton is None:
-            self.automaton = self._build()
+        """(item id, edits) of every item that the text holds within its budget, or has as a line if it is short, by id."""
+        short = {i for line in text.split("\n") for i in self.lines.get(normalise(line), ())} if text and self.lines else set()
+        return sorted([*self._find_long(text), *((i, 0) for i in short)])
+
+    def _find_long(self, text: str | None) -> list[tuple[int, int]]:
         text, tried, found = normalise(text), set(), {}
         if not text or not self.items:
             return []
+        if self.automaton is None:
+            self.automaton = self._build()
         for end, (size, places) in self.automaton.iter(text):
             for number, at in places:
                 _, item, budget = self.items[number]
@@ -92,7 +100,7 @@ class ItemFinder:
                 edits = least_edits(item, text[max(0, band * width - budget):(band + 1) * width + len(item) + 2 * budget])
                 if edits <= budget:
                     found[number] = min(edits, found.get(number, edits))
-        return sorted((self.items[number][0], edits) for number, edits in found.items())
+        return [(self.items[number][0], edits) for number, edits in found.items()]
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, edits_share: float = 0.05, min_chars: int = 40,
@@ -101,11 +109,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits_share: float = 0.05,
 
     An item counts as held when some passage of the whole text differs from it
     by at most edits_share of its length, case and white space aside.  Items
-    shorter than min_chars say too little and are passed over, as are null ids.
+    shorter than min_chars occur within sentences by chance, so they are held
+    only where they make up a whole line.  Items without an id or a text are
+    held by nothing, and null and empty documents hold nothing.
     Items are taken in blocks of bounded size, one pass over the documents each.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull() & (F.length("text") >= min_chars))
+    items = benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // ITEM_BLOCK_BYTES) or 1
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "found"]
@@ -113,7 +123,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits_share: float = 0.05,
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = sorted({(r["item_id"], normalise(r["text"])) for r in rows})
-        shared = spark.sparkContext.broadcast(ItemFinder([i for i in texts if len(i[1]) >= min_chars], edits_share))
+        shared = spark.sparkContext.broadcast(ItemFinder(texts, edits_share, min_chars))
 
         def search(texts: pa.Array, finder=shared) -> dict[str, object]:
             return {f"found_{block}": [[{"item_id": i, "edits": e} for i, e in finder.value.find(t)] for t in texts.to_pylist()]}
