@@ -10,7 +10,7 @@ import json
 import random
 
 from seismiq.operators import messages
-from seismiq.schema import ENVELOPE_SCHEMA
+from seismiq.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS
 
 T0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
@@ -120,3 +120,12 @@ def test_field_audit_tells_json_types_apart(spark):
         ("tsunami", "boolean"): 1, ("x", "object"): 2, ("y", "array"): 1, ("ID", "string"): 1, ("sig", "integer"): 1}
     declared = {r.field for r in found.filter("declared").collect()}
     assert len(declared) == 28 and all(sum(n for (f, _), n in by_type.items() if f == field) == 5 for field in declared)
+
+
+def test_field_audit_tells_copies_apart_by_short_rows(spark):
+    # A payload made up for the test.
+    rows = [("t", 0, 1, b'{"zone":1,"id":"a","nst":2,"mmi":null}', None)] * 2
+    (shape,) = messages.record_shapes(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")).collect()
+    at = dict(zip(sorted(EVENT_COLUMNS), shape.declared, strict=True))
+    assert {k: v for k, v in at.items() if v != "-"} == {"id": "s", "nst": "i", "mmi": "0"}
+    assert [tuple(o) for o in shape.others] == [("zone", "i")]
